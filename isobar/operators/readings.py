@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isobar.functions.scalars import lat_key, lon_key, month_key, not_header, raw_cell
+from isobar.functions.scalars import lat_key, lcd_timestamp, lon_key, month_key, not_header, raw_cell
 from isobar.schema import DEFAULT_REQUEST, resolve_fields
 
 
@@ -55,3 +55,13 @@ def monthly_readings(df: DataFrame, requests: Sequence[str] = DEFAULT_REQUEST) -
         lon_key().alias("lon"),
         *[raw_cell(f).alias(f) for f in fields],
     )
+
+
+def split_bad_dates(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(valid, bad)``: records whose DATE is a valid LCD time, and the rest.
+
+    For inputs known to carry broken timestamps (downloaded files), where one
+    bad record should be set aside and reported instead of failing a job.
+    """
+    ok = lcd_timestamp("DATE").isNotNull()
+    return df.where(ok), df.where(~ok | F.col("DATE").isNull())
