@@ -103,3 +103,94 @@ def top_weather_codes(obs: DataFrame, k: int = 20) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("reports"))
     )
     return counts.orderBy(F.col("reports").desc(), F.col("code")).limit(k)
+
+
+# METAR-style groups in the remark text, as regular expressions over the body
+# before the "RMK" marker (wind, visibility, sky layers, temperature/dew point,
+# altimeter) and after it (sea-level pressure, precise temperatures).
+_KIND = r"\b(METAR|SPECI|SYNOP)\b"
+_WIND = r"\b(VRB|[0-9]{3})([0-9]{2,3})(?:G([0-9]{2,3}))?KT\b"
+_VIS = r"\b(M?)([0-9]+(?: [0-9]+/[0-9]+)?|[0-9]+/[0-9]+)SM\b"
+_SKY = r"\b(FEW|SCT|BKN|OVC|VV)([0-9]{3})\b"
+_CLEAR = r"\b(CLR|SKC)\b"
+_TEMP = r"\b(M?[0-9]{2})/(M?[0-9]{2})?\b"
+_ALT = r"\bA([0-9]{4})\b"
+_SLP = r"\bSLP([0-9]{3})\b"
+_TGROUP = r"\bT([01])([0-9]{3})([01])([0-9]{3})\b"
+
+
+def _signed(c: Column) -> Column:
+    """A METAR temperature token (``M`` marks minus) as a number."""
+    return F.when(c.startswith("M"), -F.substring(c, 2, 3).cast("double")).otherwise(c.cast("double"))
+
+
+def _fraction(c: Column) -> Column:
+    """``3``, ``1/2`` or ``1 1/2`` as a number."""
+    whole = F.when(~c.contains("/"), c).when(c.contains(" "), F.substring_index(c, " ", 1))
+    frac = F.when(c.contains("/"), F.substring_index(c, " ", -1))
+    num = F.substring_index(frac, "/", 1).cast("double") / F.substring_index(frac, "/", -1).cast("double")
+    return F.coalesce(whole.cast("double"), F.lit(0.0)) + F.coalesce(num, F.lit(0.0))
+
+
+def decode_remarks(c: Column) -> Column:
+    """Struct of the groups decoded from an LCD remark (REM) cell.
+
+    Fields: ``kind`` (METAR, SPECI or SYNOP), ``wind_direction`` (degrees,
+    NULL when variable), ``wind_variable``, ``wind_speed_kt``, ``gust_kt``,
+    ``visibility_sm``, ``sky`` (layers of cover and height in feet; empty for
+    a clear sky), ``temperature_c``, ``dew_point_c``, ``altimeter_inhg``,
+    ``sea_level_pressure_hpa`` and the tenth-degree ``temperature_precise_c``
+    and ``dew_point_precise_c`` of the remark T group. Missing groups are NULL.
+    """
+    text = F.coalesce(c, F.lit(""))
+    # The report proper follows its kind keyword; a record prefix with its own
+    # date and time comes before it.
+    report = F.regexp_extract(text, r"\b(?:METAR|SPECI|SYNOP)\b(.*)$", 1)
+    body = F.substring_index(report, " RMK ", 1)
+    rmk = F.when(report.contains(" RMK "), F.substring_index(report, " RMK ", -1)).otherwise(F.lit(""))
+    wind_dir = F.regexp_extract(body, _WIND, 1)
+    has_wind = body.rlike(_WIND)
+    gust = F.regexp_extract(body, _WIND, 3)
+    vis = F.regexp_extract(body, _VIS, 2)
+    temp = F.regexp_extract(body, _TEMP, 1)
+    dew = F.regexp_extract(body, _TEMP, 2)
+    alt = F.regexp_extract(body, _ALT, 1)
+    slp = F.nullif(F.regexp_extract(rmk, _SLP, 1), F.lit("")).cast("double")
+    layers = F.transform(
+        F.regexp_extract_all(body, F.lit(_SKY), 0),
+        lambda g: F.struct(
+            F.regexp_extract(g, _SKY, 1).alias("cover"),
+            (F.regexp_extract(g, _SKY, 2).cast("int") * 100).alias("height_ft"),
+        ),
+    )
+    tg = [F.regexp_extract(rmk, _TGROUP, i) for i in range(1, 5)]
+    has_t = rmk.rlike(_TGROUP)
+
+    def tenths(sign: Column, digits: Column) -> Column:
+        return F.when(has_t, F.when(sign == "1", -1.0).otherwise(1.0) * digits.cast("double") / 10.0)
+
+    return F.struct(
+        F.nullif(F.regexp_extract(text, _KIND, 1), F.lit("")).alias("kind"),
+        F.when(has_wind & (wind_dir != "VRB"), wind_dir.cast("int")).alias("wind_direction"),
+        F.when(has_wind, wind_dir == "VRB").alias("wind_variable"),
+        F.when(has_wind, F.regexp_extract(body, _WIND, 2).cast("int")).alias("wind_speed_kt"),
+        F.when(gust != "", gust.cast("int")).alias("gust_kt"),
+        F.when(body.rlike(_VIS), _fraction(vis)).alias("visibility_sm"),
+        F.when(body.rlike(_SKY) | body.rlike(_CLEAR), layers).alias("sky"),
+        F.when(temp != "", _signed(temp)).alias("temperature_c"),
+        F.when(dew != "", _signed(dew)).alias("dew_point_c"),
+        F.when(alt != "", alt.cast("double") / 100.0).alias("altimeter_inhg"),
+        F.when(slp.isNotNull(), F.when(slp < 500, 1000.0 + slp / 10.0).otherwise(900.0 + slp / 10.0)).alias(
+            "sea_level_pressure_hpa"
+        ),
+        tenths(tg[0], tg[1]).alias("temperature_precise_c"),
+        tenths(tg[2], tg[3]).alias("dew_point_precise_c"),
+    )
+
+
+def remark_decoding(obs: DataFrame) -> DataFrame:
+    """One row per record with a non-empty REM: its identity and the decoded groups."""
+    rem = F.col("REM")
+    return obs.where(F.coalesce(F.trim(rem), F.lit("")) != "").select(
+        "STATION", "DATE", "REPORT_TYPE", decode_remarks(rem).alias("d")
+    ).select("STATION", "DATE", "REPORT_TYPE", "d.*")

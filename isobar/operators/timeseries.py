@@ -27,6 +27,30 @@ def epoch_seconds(ts: F.Column) -> F.Column:
     )
 
 
+def time_buckets(rows: DataFrame, t: str, width: int, before: int, after: int) -> DataFrame:
+    """Assign rows to fixed time buckets and copy them into neighbouring buckets as halo.
+
+    ``t`` holds epoch seconds. Each row gets its home bucket ``_b`` with
+    ``_halo`` false; a row within ``after`` seconds of its bucket's start is
+    also copied to the previous bucket, and one within ``before`` seconds of
+    the end to the next one (``_halo`` true). A window over ``(key, _b)``
+    ordered by ``t`` then sees every row within ``before`` seconds behind and
+    ``after`` seconds ahead of each home row.
+    """
+    if max(before, after) > width:
+        raise ValueError("the halo cannot be wider than a bucket")
+    home = F.floor(F.col(t) / width)
+    offset = F.col(t) - home * width
+    copies = F.array(
+        F.struct(home.alias("b"), F.lit(False).alias("h")),
+        F.when(offset < after, F.struct((home - 1).alias("b"), F.lit(True).alias("h"))),
+        F.when(offset >= width - before, F.struct((home + 1).alias("b"), F.lit(True).alias("h"))),
+    )
+    return rows.select("*", F.explode(F.filter(copies, lambda c: c.isNotNull())).alias("_c")).select(
+        *rows.columns, F.col("_c.b").alias("_b"), F.col("_c.h").alias("_halo")
+    )
+
+
 def hourly_gap_fill(
     obs: DataFrame,
     max_gap_hours: float = 6.0,
