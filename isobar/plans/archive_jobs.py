@@ -42,9 +42,19 @@ def archive_records(lines: DataFrame) -> DataFrame:
     return parse_records(lines, line="line", keep=["archive", "entry", "member", "line_no"])
 
 
+def land_archive_records(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
+    """Parse unpacked lines once and land the records as parquet in ``out/records``.
+
+    Later filters and aggregates then read plain columns; over the unparsed
+    lines every reference to a field would re-run the CSV parser.
+    """
+    archive_records(lines).write.mode("overwrite").parquet(f"{out}/records")
+    return spark.read.parquet(f"{out}/records")
+
+
 def _records(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     lines, _ = land_archive_lines(spark, read_table(spark, tables_dir, "archives"), out)
-    return archive_records(lines)
+    return land_archive_records(spark, lines, out)
 
 
 def unpack_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,7 +89,7 @@ def arrival_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     archives = read_table(spark, tables_dir, "archives")
     out = fresh_output_dir(spark, "arrival_lateness")
     lines, _ = land_archive_lines(spark, archives, out)
-    recs = rd.drop_header_rows(archive_records(lines))
+    recs = rd.drop_header_rows(land_archive_records(spark, lines, out))
     stats = recs.groupBy("archive", "entry").agg(
         F.max(canonical_timestamp("DATE")).alias("newest"), F.count(F.lit(1)).alias("records")
     )
@@ -156,10 +166,7 @@ def archive_to_heatmap_run(spark: SparkSession, tables_dir: str, out: str | None
     written under ``out`` and kept. Returns the layer as written.
     """
     out = out or fresh_output_dir(spark, "archive_to_heatmap_run")
-    records = rd.drop_header_rows(_records(spark, tables_dir, out))
-    slim = records.select("DATE", "LATITUDE", "LONGITUDE", DRY_BULB)
-    slim.write.mode("overwrite").parquet(f"{out}/records")
-    landed = spark.read.parquet(f"{out}/records")
+    landed = rd.drop_header_rows(_records(spark, tables_dir, out))
     raw = agg.station_series(rd.station_readings(landed), [DRY_BULB]).drop("n")
     res.write_results(raw, f"{out}/station_series")
     monthly = _monthly_from(landed, out)

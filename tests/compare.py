@@ -21,9 +21,7 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v, digits: int):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
+        return "nan" if math.isnan(v) else v
     if isinstance(v, dict):
         return tuple((k, _norm(x, digits)) for k, x in v.items())
     if isinstance(v, (list, tuple)):
@@ -33,8 +31,16 @@ def _norm(v, digits: int):
     return v
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 3)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
 def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    return tuple((x is None, repr(_coarse(x))) for x in row)
 
 
 def spark_rows(df, columns):
