@@ -22,6 +22,8 @@ TIMESTAMP_PATTERN = (
     r"[Tt](2[0-3]|[01][0-9]|[0-9]):([0-5][0-9]|[0-9]):([0-5][0-9]|[0-9])$"
 )
 
+_CANONICAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+
 HEADER_VALUE = "LATITUDE"
 
 
@@ -44,19 +46,31 @@ def lcd_timestamp(c: Column | str) -> Column:
     """The TIMESTAMP_NTZ a DATE cell denotes, or NULL when it is not a valid time.
 
     No time zone is involved, so a wall-clock time inside a daylight-saving
-    gap keeps its month and hour.
+    gap keeps its month and hour. The common zero-padded form is read with
+    fixed-position substrings; other spellings go through the full pattern.
     """
     s = _col(c)
+
+    def part(start: int, length: int, kind: str = "int") -> Column:
+        return F.substring(s, start, length).cast(kind)
+
+    fast = F.when(
+        F.substring(s, 18, 2) < "60",
+        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2, "decimal(8,6)")),
+    )
     parts = F.split(F.trim(s), "[-Tt:]")
-    ts = F.try_make_timestamp_ntz(
-        parts.getItem(0).cast("int"),
-        parts.getItem(1).cast("int"),
-        parts.getItem(2).cast("int"),
-        parts.getItem(3).cast("int"),
-        parts.getItem(4).cast("int"),
-        parts.getItem(5).cast("decimal(8,6)"),
+    slow = F.when(
+        s.rlike(TIMESTAMP_PATTERN),
+        F.try_make_timestamp_ntz(
+            parts.getItem(0).cast("int"),
+            parts.getItem(1).cast("int"),
+            parts.getItem(2).cast("int"),
+            parts.getItem(3).cast("int"),
+            parts.getItem(4).cast("int"),
+            parts.getItem(5).cast("decimal(8,6)"),
+        ),
     )
-    return F.when(s.rlike(TIMESTAMP_PATTERN), ts)
+    return F.when(s.rlike(_CANONICAL), fast).otherwise(slow)
 
 
 def strict_timestamp(c: Column | str) -> Column:
@@ -87,9 +101,7 @@ def hour_of(c: Column | str) -> Column:
 def canonical_timestamp(c: Column | str) -> Column:
     """TIMESTAMP_NTZ of a DATE written exactly as ``yyyy-MM-ddTHH:mm:ss``, else NULL."""
     s = _col(c)
-    return F.when(
-        s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"), lcd_timestamp(s)
-    )
+    return F.when(s.rlike(_CANONICAL), lcd_timestamp(s))
 
 
 def lat_key(c: Column | str = "LATITUDE") -> Column:

@@ -132,6 +132,18 @@ def _fraction(c: Column) -> Column:
     return F.coalesce(whole.cast("double"), F.lit(0.0)) + F.coalesce(num, F.lit(0.0))
 
 
+def remark_sections(c: Column) -> tuple[Column, Column]:
+    """``(body, rmk)`` of a remark cell: the report groups before ``RMK`` and the remark groups after it.
+
+    The report proper follows its kind keyword; a record prefix with its own
+    date and time comes before it.
+    """
+    report = F.regexp_extract(F.coalesce(c, F.lit("")), r"\b(?:METAR|SPECI|SYNOP)\b(.*)$", 1)
+    body = F.substring_index(report, " RMK ", 1)
+    rmk = F.when(report.contains(" RMK "), F.substring_index(report, " RMK ", -1)).otherwise(F.lit(""))
+    return body, rmk
+
+
 def decode_remarks(c: Column) -> Column:
     """Struct of the groups decoded from an LCD remark (REM) cell.
 
@@ -143,11 +155,12 @@ def decode_remarks(c: Column) -> Column:
     and ``dew_point_precise_c`` of the remark T group. Missing groups are NULL.
     """
     text = F.coalesce(c, F.lit(""))
-    # The report proper follows its kind keyword; a record prefix with its own
-    # date and time comes before it.
-    report = F.regexp_extract(text, r"\b(?:METAR|SPECI|SYNOP)\b(.*)$", 1)
-    body = F.substring_index(report, " RMK ", 1)
-    rmk = F.when(report.contains(" RMK "), F.substring_index(report, " RMK ", -1)).otherwise(F.lit(""))
+    body, rmk = remark_sections(text)
+    return decode_sections(text, body, rmk)
+
+
+def decode_sections(text: Column, body: Column, rmk: Column) -> Column:
+    """The decoded struct of :func:`decode_remarks` from a cell already split into sections."""
     wind_dir = F.regexp_extract(body, _WIND, 1)
     has_wind = body.rlike(_WIND)
     gust = F.regexp_extract(body, _WIND, 3)
@@ -191,6 +204,12 @@ def decode_remarks(c: Column) -> Column:
 def remark_decoding(obs: DataFrame) -> DataFrame:
     """One row per record with a non-empty REM: its identity and the decoded groups."""
     rem = F.col("REM")
-    return obs.where(F.coalesce(F.trim(rem), F.lit("")) != "").select(
-        "STATION", "DATE", "REPORT_TYPE", decode_remarks(rem).alias("d")
+    body, rmk = remark_sections(rem)
+    # Sections get their own projection so every group pattern reads a
+    # computed column instead of re-extracting the report from the cell.
+    split = obs.where(F.coalesce(F.trim(rem), F.lit("")) != "").select(
+        "STATION", "DATE", "REPORT_TYPE", F.coalesce(rem, F.lit("")).alias("_text"), body.alias("_body"), rmk.alias("_rmk")
+    )
+    return split.select(
+        "STATION", "DATE", "REPORT_TYPE", decode_sections(F.col("_text"), F.col("_body"), F.col("_rmk")).alias("d")
     ).select("STATION", "DATE", "REPORT_TYPE", "d.*")

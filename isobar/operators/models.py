@@ -144,6 +144,8 @@ def reading_anomalies(obs: DataFrame, threshold: float = 3.5, min_readings: int
     """
     feats = hourly_features(obs).where(F.col("temperature").isNotNull())
     feats = feats.withColumn("season", season_of(F.col("ts"))).withColumn("hour", F.hour("ts"))
+    # The features are read three times (centre, spread, scoring); keep them.
+    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     keys = ["STATION", "season", "hour"]
     centre = feats.groupBy(*keys).agg(
         F.percentile_approx("temperature", 0.5, 10000).alias("median"), F.count(F.lit(1)).alias("readings")
@@ -273,7 +275,9 @@ def climate_clusters(profiles: DataFrame, k: int = 4, seed: int = 1) -> DataFram
     profile = F.array(*[F.coalesce(F.col("_m")[m], F.col("annual_mean")) for m in range(1, 13)])
     wide = wide.select("lat", "lon", "annual_mean", profile.alias("profile"))
     cols = [f"m{m:02d}" for m in range(1, 13)]
-    flat = wide.select("*", *[F.col("profile")[i].alias(c) for i, c in enumerate(cols)])
+    # k-means makes one pass per iteration; checkpointing the (one row per
+    # location) profile table keeps those passes off the raw observations.
+    flat = wide.select("*", *[F.col("profile")[i].alias(c) for i, c in enumerate(cols)]).checkpoint()
     n = flat.count()
     k = max(1, min(k, n))
     model = Pipeline(

@@ -18,7 +18,12 @@ from isobar.schema import DRY_BULB
 
 
 def epoch_seconds(ts: F.Column) -> F.Column:
-    """Seconds since 1970-01-01T00:00:00 of a TIMESTAMP_NTZ, with no time zone applied."""
+    """Whole seconds since 1970-01-01T00:00:00 of a TIMESTAMP_NTZ, with no time zone applied.
+
+    Built from the calendar day and the clock fields, which never consult the
+    session time zone (a wall-clock time inside a daylight-saving gap stays
+    as written).
+    """
     return (
         F.unix_date(F.to_date(ts)).cast("bigint") * 86400
         + F.hour(ts) * 3600

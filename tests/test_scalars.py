@@ -61,3 +61,19 @@ def test_resolve_fields(request_, positions):
 def test_resolve_fields_rejects_empty_match():
     with pytest.raises(ValueError):
         resolve_fields(["nothing-like-this"])
+
+
+def test_epoch_seconds_ignore_time_zone(spark):
+    from isobar.operators.timeseries import epoch_seconds
+
+    df = spark.createDataFrame([("2023-03-12T02:30:00",), ("1970-01-01T00:00:01",), ("2023-1-5T1:2:3",)], "d string")
+    want = [1678588200, 1, 1672880523]
+    for zone in ("America/New_York", "Europe/Berlin", "UTC"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        assert [r[0] for r in df.select(epoch_seconds(lcd_timestamp("d"))).collect()] == want
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+@pytest.mark.parametrize("raw", ["2023-01-01T24:00:00", "2023-01-01T23:60:00", "2023-01-01T23:59:60", "2023-00-10T00:00:00"])
+def test_padded_out_of_range_fields_are_invalid(spark, raw):
+    assert spark.createDataFrame([(raw,)], "d string").select(lcd_timestamp("d")).first()[0] is None
