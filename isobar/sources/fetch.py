@@ -53,17 +53,19 @@ def fetch_urls(
     df: DataFrame,
     url: str = "url",
     timeout: float = 30.0,
-    partitions: int = 8,
+    partitions: int | None = None,
     rewrites: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Fetch the body of every distinct URL once, as ``url, content, error``.
 
     A failure never stops the job: ``content`` is NULL and ``error`` names the
-    cause. ``rewrites`` maps URL prefixes to replacements (for a mirror or a
+    cause. ``partitions`` bounds how many downloads run at once (default: the
+    cluster's default parallelism), to keep the load on the server in hand. ``rewrites`` maps URL prefixes to replacements (for a mirror or a
     local copy of a site) before fetching; the reported ``url`` is unchanged.
     """
     rewrites = dict(rewrites or {})
     distinct = df.select(F.col(url).alias("url")).where(F.col("url").isNotNull()).distinct()
-    return distinct.repartition(partitions, "url").mapInPandas(
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    return distinct.repartition(n, "url").mapInPandas(
         lambda it: _fetch_batches(it, timeout, rewrites), FETCH_SCHEMA
     )
