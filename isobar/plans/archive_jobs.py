@@ -16,6 +16,7 @@ from isobar.functions.scalars import canonical_timestamp, lat_key, lon_key, mont
 from isobar.operators import aggregates as agg
 from isobar.operators import geo
 from isobar.operators import readings as rd
+from isobar.operators.timeseries import epoch_seconds
 from isobar.schema import DEFAULT_REQUEST, DRY_BULB, resolve_fields
 from isobar.session import fresh_output_dir
 from isobar.sources import archives as arc
@@ -24,6 +25,11 @@ from isobar.sources.records import parse_records
 from isobar.sources.tables import observations, read_table
 
 
+def precise_seconds(ts: F.Column) -> F.Column:
+    """Seconds since the epoch of a TIMESTAMP_NTZ, fraction included, with no time zone applied."""
+    return epoch_seconds(ts) + F.date_format(ts, "SSSSSS").cast("double") / 1e6
+
+
 def land_archive_lines(spark: SparkSession, archives: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Unpack top-level CSV members once into ``out/lines`` and report bad archives in ``out/unreadable``.
 
@@ -95,7 +101,7 @@ def arrival_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     members = lines.select("archive", "entry", "member").distinct()
     landed = archives.select("archive", F.col("landed_at").cast("timestamp_ntz").alias("landed_at"))
-    lag = F.timestamp_diff("MICROSECOND", F.col("newest"), F.col("landed_at")) / F.lit(3.6e9)
+    lag = (precise_seconds(F.col("landed_at")) - precise_seconds(F.col("newest"))) / F.lit(3600.0)
     return (
         members.join(landed, "archive")
         .join(stats, ["archive", "entry"], "left")

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from isobar.functions.scalars import canonical_timestamp
 from isobar.schema import LCD_COLUMNS
 from isobar.session import fresh_output_dir
-from isobar.sources.records import field_count, first_field, matches_lcd_header, parse_records, strip_line_end
+from isobar.sources.records import (
+    close_open_quote,
+    field_count,
+    first_field,
+    matches_lcd_header,
+    parse_records,
+    strip_line_end,
+)
 from isobar.sources.tables import read_table
 
 
@@ -29,11 +36,12 @@ def line_faults(lines: DataFrame, line: str = "line") -> DataFrame:
     ``yyyy-MM-ddTHH:mm:ss`` time).
     """
     text = strip_line_end(F.col(line))
-    date = F.from_csv(text, "a string, DATE string", {"quote": '"', "escape": '"'})["DATE"]
+    closed = close_open_quote(text)
+    date = F.from_csv(closed, "a string, DATE string", {"quote": '"', "escape": '"'})["DATE"]
     reason = (
         F.when(text == "", F.lit("blank"))
         .when(first_field(text) == "STATION", F.lit("header"))
-        .when(field_count(text) < len(LCD_COLUMNS), F.lit("short"))
+        .when(field_count(closed) < len(LCD_COLUMNS), F.lit("short"))
         .when(canonical_timestamp(date).isNull(), F.lit("bad_date"))
     )
     return lines.withColumn("reason", reason)
@@ -73,7 +81,7 @@ def station_file_schema_check(spark: SparkSession, tables_dir: str, out: str | N
     header = F.col("_h.text")
     checked = per_file.select(
         "file_name",
-        field_count(header).cast("int").alias("fields"),
+        field_count(close_open_quote(header)).cast("int").alias("fields"),
         matches_lcd_header(header).alias("matches"),
         (F.col("_records") - F.when(F.col("_h.rec"), 1).otherwise(0)).cast("bigint").alias("records"),
     )

@@ -26,6 +26,12 @@ def strip_line_end(c: Column) -> Column:
     return F.regexp_replace(c, "\r$", "")
 
 
+def close_open_quote(c: Column) -> Column:
+    """A line cut inside a quoted field gets its closing quote, so the field runs to the line end."""
+    quotes = F.length(c) - F.length(F.replace(c, F.lit('"'), F.lit("")))
+    return F.when(quotes % 2 == 1, F.concat(c, F.lit('"'))).otherwise(c)
+
+
 def field_count(c: Column) -> Column:
     """Number of comma-separated fields in a CSV line, commas inside quotes ignored."""
     return F.size(F.split(F.regexp_replace(c, _QUOTED, ""), ",", -1))
@@ -39,7 +45,8 @@ def parse_records(df: DataFrame, line: str = "line", keep: list[str] | None = No
     """
     keep = [c for c in df.columns if c != line] if keep is None else keep
     text = strip_line_end(F.col(line))
-    staged = df.select(*keep, text.alias("_line")).where(F.col("_line") != "")
+    staged = df.select(*keep, text.alias("_text")).where(F.col("_text") != "")
+    staged = staged.select(*keep, close_open_quote(F.col("_text")).alias("_line"))
     parsed = staged.select(
         *keep,
         field_count(F.col("_line")).alias("_n"),
@@ -67,7 +74,7 @@ def read_observation_files(spark: SparkSession, path: str) -> DataFrame:
 
 def matches_lcd_header(line: Column) -> Column:
     """True when a CSV line's fields are exactly the 125 LCD names, in order."""
-    text = strip_line_end(line)
+    text = close_open_quote(strip_line_end(line))
     r = F.from_csv(text, LCD_SCHEMA.simpleString(), CSV_OPTIONS)
     same = F.array(*[r[n] for n in LCD_COLUMNS]) == F.array(*[F.lit(n) for n in LCD_COLUMNS])
     return F.coalesce(same & (field_count(text) == len(LCD_COLUMNS)), F.lit(False))
@@ -75,5 +82,5 @@ def matches_lcd_header(line: Column) -> Column:
 
 def first_field(line: Column) -> Column:
     """The first CSV field of a line, quotes removed."""
-    r = F.from_csv(strip_line_end(line), "f string", CSV_OPTIONS)
+    r = F.from_csv(close_open_quote(strip_line_end(line)), "f string", CSV_OPTIONS)
     return F.coalesce(r["f"], F.lit(""))

@@ -39,3 +39,11 @@ def test_file_scan_matches_line_parse(spark, scratch):
     assert len(rows) == 3
     assert rows[1]["LATITUDE"] == "40.10"
     assert rows[2]["DATE"] == "2023" and rows[2]["LATITUDE"] is None
+
+
+def test_line_cut_inside_a_quote(spark):
+    # made-up truncated record: the third field opens a quote and the line ends
+    df = spark.createDataFrame([(1, '"S","2023-05-26T16:51:00","'), (2, '"S","2023-05-26T16:51:00","ab,c')], "line_no long, line string")
+    out = {r["line_no"]: r for r in parse_records(df).collect()}
+    assert (out[1]["LATITUDE"], out[1]["LONGITUDE"]) == ("", None)
+    assert (out[2]["LATITUDE"], out[2]["LONGITUDE"]) == ("ab,c", None)
