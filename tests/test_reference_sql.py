@@ -5,7 +5,7 @@ import pytest
 from isobar.plans import climate, profiles
 from tests.compare import assert_same, duck
 
-ORACLES = [
+SQL_CHECKS = [
     (mod, name[: -len("_SQL")].lower())
     for mod in (climate, profiles)
     for name in dir(mod)
@@ -25,7 +25,7 @@ def cons(sf001, odd):
     return {"sf0.01": (sf001, duck(sf001)), "odd": (odd, duck(odd))}
 
 
-@pytest.mark.parametrize("mod, name", ORACLES, ids=[n for _, n in ORACLES])
+@pytest.mark.parametrize("mod, name", SQL_CHECKS, ids=[n for _, n in SQL_CHECKS])
 def test_against_reference_sql(spark, cons, mod, name):
     sql = getattr(mod, name.upper() + "_SQL")
     tables, con = cons["sf0.01"]
