@@ -2,12 +2,12 @@
 
 import pytest
 
-from isobar.plans import climate, profiles
+from isobar.plans import acquisition, climate, profiles
 from tests.compare import assert_same, duck
 
 SQL_CHECKS = [
     (mod, name[: -len("_SQL")].lower())
-    for mod in (climate, profiles)
+    for mod in (climate, profiles, acquisition)
     for name in dir(mod)
     if name.endswith("_SQL")
 ]
@@ -17,6 +17,7 @@ DATE_FREE = {
     "station_readings", "geo_points", "pooled_location_means", "daily_summary_consistency",
     "precipitation_trace_share", "drop_header_rows", "non_numeric_cell_profile", "numeric_cells",
     "duplicate_observation_rows", "station_directory", "wind_direction_distribution", "hourly_gap_fill",
+    "listing_entries", "listing_page_health", "file_urls", "sample_files",
 }
 
 
