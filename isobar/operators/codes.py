@@ -54,7 +54,7 @@ def sky_layers(cell: Column) -> Column:
 
     def layer(tok: Column, i: Column) -> Column:
         nxt = F.when(i + 1 < n, F.element_at(tokens, i + 2))
-        height = F.when(nxt.rlike(_HEIGHT), nxt.cast("int"))
+        height = F.when(nxt.rlike(_HEIGHT), nxt.try_cast("int"))
         return F.when(
             tok.rlike(_LAYER),
             F.struct(

@@ -139,6 +139,19 @@ def sky_cover_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return codes.sky_cover_layers(_rows(spark, tables_dir))
 
 
+SKY_COVER_LAYERS_SQL = (
+    "WITH o AS (SELECT row_number() OVER () AS rid, STATION, DATE, REPORT_TYPE, "
+    "string_split_regex(trim(coalesce(HourlySkyConditions, '')), '\\s+') AS toks FROM observations "
+    "WHERE LATITUDE IS DISTINCT FROM 'LATITUDE'), "
+    "x AS (SELECT rid, STATION, DATE, REPORT_TYPE, i, toks[i] AS tok, "
+    "CASE WHEN i < len(toks) THEN toks[i + 1] END AS nxt FROM o, range(1, len(toks) + 1) r(i)) "
+    "SELECT STATION, DATE, REPORT_TYPE, CAST(row_number() OVER (PARTITION BY rid ORDER BY i) AS INTEGER) AS layer, "
+    "split_part(tok, ':', 1) AS cover, CAST(split_part(tok, ':', 2) AS INTEGER) AS oktas, "
+    "CASE WHEN regexp_matches(nxt, '^[0-9]+$') THEN TRY_CAST(nxt AS INTEGER) END AS height_hundreds_ft "
+    "FROM x WHERE regexp_matches(tok, '^[A-Za-z]+:[0-9]{2}$')"
+)
+
+
 def approx_top_weather_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 most frequent present-weather codes over all hourly reports."""
     return codes.top_weather_codes(_rows(spark, tables_dir), k=20)

@@ -17,7 +17,7 @@ DATE_FREE = {
     "station_readings", "geo_points", "pooled_location_means", "daily_summary_consistency",
     "precipitation_trace_share", "drop_header_rows", "non_numeric_cell_profile", "numeric_cells",
     "duplicate_observation_rows", "station_directory", "wind_direction_distribution", "hourly_gap_fill",
-    "listing_entries", "listing_page_health", "file_urls", "sample_files",
+    "listing_entries", "listing_page_health", "file_urls", "sample_files", "sky_cover_layers",
 }
 
 
