@@ -9,7 +9,7 @@ SQL_CHECKS = [
     (mod, name[: -len("_SQL")].lower())
     for mod in (climate, profiles, acquisition)
     for name in dir(mod)
-    if name.endswith("_SQL")
+    if name.endswith("_SQL") and not name.startswith("_")
 ]
 # Jobs that read DATE strictly fail on a NULL or broken DATE; the odd tables hold
 # NULL DATEs, so only date-free jobs are compared there.
