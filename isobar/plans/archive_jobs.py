@@ -18,7 +18,7 @@ from isobar.operators import geo
 from isobar.operators import readings as rd
 from isobar.operators.timeseries import epoch_seconds
 from isobar.schema import DEFAULT_REQUEST, DRY_BULB, resolve_fields
-from isobar.session import fresh_output_dir
+from isobar.session import fresh_output_dir, path_exists
 from isobar.sources import archives as arc
 from isobar.sources import results as res
 from isobar.sources.records import parse_records
@@ -223,8 +223,6 @@ def upsert_station_files(spark: SparkSession, archives: DataFrame, store: str, b
     dynamic partition overwrite. Applying the same archives again leaves the
     store unchanged. Returns the store as ``member, archive, line_no, line``.
     """
-    import os
-
     lines = arc.unpacked_lines(arc.unpack_archives(archives)).where(F.col("line") != "")
     landed = archives.select("archive", F.col("landed_at").cast("timestamp_ntz").alias("landed_at"))
     new_rows = lines.join(landed, "archive").select(
@@ -232,14 +230,7 @@ def upsert_station_files(spark: SparkSession, archives: DataFrame, store: str, b
         F.pmod(F.xxhash64("member"), F.lit(buckets)).cast("int").alias("bucket"),
     )
     version = ["member", "archive", "landed_at", "entry"]
-    exists = os.path.exists(os.path.join(store, "_SUCCESS")) if "://" not in store else True
-    if exists:
-        try:
-            current = spark.read.parquet(store)
-        except Exception:
-            current = None
-    else:
-        current = None
+    current = spark.read.parquet(store) if path_exists(spark, f"{store.rstrip('/')}/_SUCCESS") else None
     candidates = new_rows.select(*version, "bucket").distinct()
     if current is not None:
         touched = candidates.select("bucket").distinct()

@@ -24,6 +24,13 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/isobar/{name}-{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, checked through Hadoop's FileSystem (any scheme Spark reads)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> None:
     """Point RDD checkpoints at ``spark.checkpoint.dir``, or at ``fallback`` when it is unset."""
     sc = spark.sparkContext

@@ -169,35 +169,17 @@ def pack_archives(files: DataFrame, order: str | None = None) -> DataFrame:
     return latest.groupBy("archive").applyInPandas(_pack_group, PACKED_SCHEMA)
 
 
-def _write_batches(batches: Iterator[pd.DataFrame], folder: str) -> Iterator[pd.DataFrame]:
-    import os
-
-    for pdf in batches:
-        out = []
-        for archive, content in zip(pdf["archive"], pdf["content"]):
-            path = os.path.join(folder, archive)
-            tmp = f"{path}.part"
-            with open(tmp, "wb") as fh:
-                fh.write(bytes(content))
-            os.replace(tmp, path)
-            out.append((archive, path, len(content)))
-        yield pd.DataFrame(out, columns=["archive", "path", "bytes"])
-
-
 def write_archives(packed: DataFrame, folder: str) -> DataFrame:
     """Write each packed archive's bytes to ``folder/<archive>``; returns what was written.
 
-    ``folder`` must be visible to every executor (a shared mount). Each file
-    is written to a temporary name and renamed, so a retried task replaces it
-    atomically with identical bytes. The writes happen when the result is
-    evaluated.
+    ``folder`` is a path or URI every executor can reach (shared storage);
+    see :func:`isobar.sources.files.write_files`. The writes happen when the
+    result is evaluated.
     """
-    import os
+    from isobar.sources.files import write_files
 
-    os.makedirs(folder, exist_ok=True)
-    return packed.select("archive", "content").mapInPandas(
-        lambda it: _write_batches(it, folder), "archive string, path string, bytes bigint"
-    )
+    written = write_files(packed.select(F.col("archive").alias("name"), "content"), folder)
+    return written.select(F.col("name").alias("archive"), "path", "bytes")
 
 
 def read_archive_folder(spark: SparkSession, folder: str, glob: str = "*.zip") -> DataFrame:

@@ -14,28 +14,42 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _filesystem(folder: str):
+    """``(filesystem, path)`` for a local path or a URI (``file://``, ``s3://``, ``gs://``, ``hdfs://``)."""
+    from pyarrow import fs
+
+    if "://" in folder:
+        return fs.FileSystem.from_uri(folder)
+    return fs.LocalFileSystem(), os.path.abspath(folder)
+
+
+def put_file(folder: str, name: str, data: bytes) -> str:
+    """Write ``data`` to ``folder/name`` through a temporary name, then rename it into place."""
+    filesystem, root = _filesystem(folder)
+    path = f"{root.rstrip('/')}/{name}"
+    parent = path.rsplit("/", 1)[0]
+    filesystem.create_dir(parent, recursive=True)
+    tmp = f"{parent}/.{path.rsplit('/', 1)[1]}.part"
+    with filesystem.open_output_stream(tmp) as fh:
+        fh.write(data)
+    filesystem.move(tmp, path)
+    return path
+
+
 def _write(batches: Iterator[pd.DataFrame], folder: str) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        out = []
-        for name, content in zip(pdf["name"], pdf["content"]):
-            path = os.path.join(folder, name)
-            os.makedirs(os.path.dirname(path), exist_ok=True)
-            tmp = f"{path}.part"
-            with open(tmp, "wb") as fh:
-                fh.write(bytes(content))
-            os.replace(tmp, path)
-            out.append((name, path, len(content)))
+        out = [(name, put_file(folder, name, bytes(content)), len(content)) for name, content in zip(pdf["name"], pdf["content"])]
         yield pd.DataFrame(out, columns=["name", "path", "bytes"])
 
 
 def write_files(df: DataFrame, folder: str, name: str = "name", content: str = "content") -> DataFrame:
     """Write each row's ``content`` to ``folder/<name>``; returns ``name, path, bytes``.
 
-    ``folder`` must be a location every executor can write (a shared mount).
+    ``folder`` is a path or URI every executor can reach (shared storage).
     Files are written under a temporary name and renamed, so a retried task
-    replaces a file atomically. Writing happens when the result is evaluated.
+    replaces a file with identical bytes. Writing happens when the result is
+    evaluated.
     """
-    os.makedirs(folder, exist_ok=True)
     src = df.select(F.col(name).alias("name"), F.col(content).cast("binary").alias("content"))
     return src.mapInPandas(lambda it: _write(it, folder), "name string, path string, bytes bigint")
 
