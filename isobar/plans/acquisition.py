@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.operators.sampling import sample_files as draw_files
-from isobar.session import fresh_output_dir
 from isobar.sources import archives as arc
 from isobar.sources import listings as ls
 from isobar.sources.fetch import fetch_urls

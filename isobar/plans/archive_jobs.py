@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobar.functions.scalars import canonical_timestamp, lat_key, lon_key, month_key, raw_cell, to_number
+from isobar.functions.scalars import canonical_timestamp, month_key
 from isobar.operators import aggregates as agg
 from isobar.operators import geo
 from isobar.operators import readings as rd
 from isobar.operators.timeseries import epoch_seconds
-from isobar.schema import DEFAULT_REQUEST, DRY_BULB, resolve_fields
+from isobar.schema import DEFAULT_REQUEST, DRY_BULB
 from isobar.session import fresh_output_dir, path_exists
 from isobar.sources import archives as arc
 from isobar.sources import results as res

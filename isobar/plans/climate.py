@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from isobar.functions.scalars import day_key, hour_of, lat_key, lon_key, not_header, strict_timestamp, to_number
+from isobar.functions.scalars import day_key, hour_of, lat_key, lon_key, strict_timestamp, to_number
 from isobar.operators import aggregates as agg
 from isobar.operators import geo
 from isobar.operators import readings as rd
 from isobar.plans import sqltext as q
-from isobar.schema import DEFAULT_REQUEST, DRY_BULB, HOURLY_FIELDS, resolve_fields
+from isobar.schema import DEFAULT_REQUEST, DRY_BULB, resolve_fields
 from isobar.sources.tables import observations
 
 TEMPERATURE_FIELDS = resolve_fields(["temperature"])

@@ -4,8 +4,6 @@ import io
 import zipfile
 from datetime import datetime
 
-from pyspark.sql import functions as F
-
 from isobar.plans.archive_jobs import upsert_station_files
 from isobar.sources import archives as arc
 

@@ -1,6 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
-
 from isobar.functions import lcd_timestamp, month_key, to_number
 from isobar.schema import LCD_COLUMNS, field_positions, resolve_fields
 
