@@ -72,6 +72,10 @@ def read_observation_files(spark: SparkSession, path: str) -> DataFrame:
     return parse_records(lines, line="value", keep=[])
 
 
+# The scan under its short name: ``read_observations(spark, folder)``.
+read_observations = read_observation_files
+
+
 def matches_lcd_header(line: Column) -> Column:
     """True when a CSV line's fields are exactly the 125 LCD names, in order."""
     text = close_open_quote(strip_line_end(line))
