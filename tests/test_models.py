@@ -119,3 +119,24 @@ def test_spatial_screening_matches_brute_force(spark):
             dropped[p] = rnd
             del active[p]
     assert out == {(a, b): dropped.get((a, b)) for a, b, _ in pts}
+
+
+def test_gap_fill_across_bucket_boundaries(spark):
+    from isobar.operators.timeseries import hourly_gap_fill
+
+    def row(date, temp, station="S1"):
+        return {"STATION": station, "DATE": date, "LATITUDE": "1", "LONGITUDE": "2", "REPORT_TYPE": "FM-15",
+                "HourlyDryBulbTemperature": temp}
+
+    rows = [
+        row("2023-01-01T22:00:00", "10"), row("2023-01-02T00:00:00", ""), row("2023-01-02T02:00:00", "20"),
+        row("2023-01-02T02:00:00", "20"),  # an exact repeat counts once
+        row("2023-01-02T09:00:00", "*"), row("2023-01-02T15:30:00", "40"),
+        row("2023-01-03T23:59:00", ""), row("2023-01-04T00:01:00", "7"), row("2023-01-03T23:58:00", "5"),
+    ]
+    got = {r["DATE"]: (r["observed"], r["filled"]) for r in hourly_gap_fill(_obs(spark, rows)).collect()}
+    assert got["2023-01-02T00:00:00"] == (None, pytest.approx(15.0))
+    assert got["2023-01-02T09:00:00"] == (None, None)
+    assert got["2023-01-03T23:59:00"] == (None, pytest.approx(5 + 2 / 3))  # 1 of 3 minutes from 5 to 7
+    assert got["2023-01-02T02:00:00"] == (20.0, 20.0)
+    assert len(got) == 8
