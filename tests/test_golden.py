@@ -87,3 +87,18 @@ def test_results_do_not_depend_on_partitioning(golden):
     a = agg.monthly_means(rd.monthly_readings(golden, REQUEST), fields)
     b = agg.monthly_means(rd.monthly_readings(golden.repartition(7).orderBy(F.rand(3)), REQUEST), fields)
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_series_and_layers_do_not_depend_on_partitioning(golden):
+    fields = resolve_fields(REQUEST)
+    shuffled = golden.repartition(5).orderBy(F.rand(11))
+
+    def layers(df):
+        monthly = agg.monthly_means(rd.monthly_readings(df, REQUEST), fields)
+        return geo.heatmap_layer(agg.field_points(agg.station_means(monthly, fields), fields))
+
+    def series(df):
+        return agg.station_series(rd.station_readings(df, REQUEST), fields)
+
+    assert sorted(map(str, layers(golden).collect())) == sorted(map(str, layers(shuffled).collect()))
+    assert sorted(map(str, series(golden).collect())) == sorted(map(str, series(shuffled).collect()))
