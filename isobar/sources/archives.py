@@ -54,11 +54,12 @@ def _split_lines(data: bytes) -> list[str]:
 
 
 def _open(content: bytes) -> zipfile.ZipFile:
-    z = zipfile.ZipFile(io.BytesIO(content))
-    bad = z.testzip()
-    if bad is not None:
-        raise zipfile.BadZipFile(f"corrupt member {bad!r}")
-    return z
+    """Open an archive by its central directory; members are checked as they are read."""
+    return zipfile.ZipFile(io.BytesIO(content))
+
+
+def _reason(exc: Exception) -> str:
+    return f"{type(exc).__name__}: {exc}"
 
 
 def _unpack_batches(batches: Iterator[pd.DataFrame], csv_only: bool) -> Iterator[pd.DataFrame]:
@@ -68,17 +69,18 @@ def _unpack_batches(batches: Iterator[pd.DataFrame], csv_only: bool) -> Iterator
         for archive, content in zip(pdf["archive"], pdf["content"]):
             try:
                 z = _open(bytes(content))
+                for entry, info in enumerate(z.infolist()):
+                    if csv_only and not is_top_level_csv(info.filename):
+                        continue
+                    for no, line in enumerate(_split_lines(z.read(info)), start=1):
+                        buf.append((archive, entry, info.filename, no, line, None))
+                        if len(buf) >= _BATCH_LINES:
+                            yield pd.DataFrame(buf, columns=cols)
+                            buf = []
             except Exception as exc:
-                buf.append((archive, -1, None, None, None, f"{type(exc).__name__}: {exc}"))
-                continue
-            for entry, info in enumerate(z.infolist()):
-                if csv_only and not is_top_level_csv(info.filename):
-                    continue
-                for no, line in enumerate(_split_lines(z.read(info)), start=1):
-                    buf.append((archive, entry, info.filename, no, line, None))
-                    if len(buf) >= _BATCH_LINES:
-                        yield pd.DataFrame(buf, columns=cols)
-                        buf = []
+                # Lines already emitted for this archive are dropped downstream
+                # by unpacked_lines, which excludes archives with an error row.
+                buf.append((archive, -1, None, None, None, _reason(exc)))
     if buf:
         yield pd.DataFrame(buf, columns=cols)
 
@@ -98,8 +100,14 @@ def unpack_archives(archives: DataFrame, csv_only: bool = True) -> DataFrame:
 
 
 def unpacked_lines(unpacked: DataFrame) -> DataFrame:
-    """The member lines of :func:`unpack_archives` output."""
-    return unpacked.where(F.col("error").isNull()).drop("error")
+    """The member lines of :func:`unpack_archives` output, without any archive that failed.
+
+    Each archive is decompressed once, so a member found corrupt part-way
+    leaves lines of earlier members in the output; they are removed here by
+    an anti-join on the (few) archives with an error row.
+    """
+    failed = unpacked.where(F.col("error").isNotNull()).select("archive").distinct()
+    return unpacked.where(F.col("error").isNull()).drop("error").join(failed, "archive", "left_anti")
 
 
 def unpack_errors(unpacked: DataFrame) -> DataFrame:
@@ -119,18 +127,19 @@ def _inventory_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
     for pdf in batches:
         rows = []
         for archive, content in zip(pdf["archive"], pdf["content"]):
+            start = len(rows)
             try:
                 z = _open(bytes(content))
+                for entry, info in enumerate(z.infolist()):
+                    lines = [ln for ln in _split_lines(z.read(info)) if ln != ""]
+                    records = sum(1 for ln in lines if _first_field(ln) != "STATION")
+                    rows.append(
+                        (archive, entry, info.filename, True, is_top_level_csv(info.filename),
+                         info.file_size, len(lines), records)
+                    )
             except Exception:
+                del rows[start:]
                 rows.append((archive, -1, None, False, None, None, None, None))
-                continue
-            for entry, info in enumerate(z.infolist()):
-                lines = [ln for ln in _split_lines(z.read(info)) if ln != ""]
-                records = sum(1 for ln in lines if _first_field(ln) != "STATION")
-                rows.append(
-                    (archive, entry, info.filename, True, is_top_level_csv(info.filename),
-                     info.file_size, len(lines), records)
-                )
         yield pd.DataFrame(rows, columns=cols)
 
 
@@ -201,13 +210,14 @@ def _digest_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         rows = []
         for archive, content in zip(pdf["archive"], pdf["content"]):
+            start = len(rows)
             try:
                 z = _open(bytes(content))
+                for entry, info in enumerate(z.infolist()):
+                    data = z.read(info)
+                    rows.append((archive, entry, info.filename, len(data), hashlib.md5(data).hexdigest()))
             except Exception:
-                continue
-            for entry, info in enumerate(z.infolist()):
-                data = z.read(info)
-                rows.append((archive, entry, info.filename, len(data), hashlib.md5(data).hexdigest()))
+                del rows[start:]
         yield pd.DataFrame(rows, columns=cols)
 
 

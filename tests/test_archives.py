@@ -60,3 +60,19 @@ def test_upsert_replaces_by_member_and_is_idempotent(spark, scratch):
     upsert_station_files(spark, first.unionByName(second), store)
     again = sorted((r["member"], r["archive"], r["line_no"], r["line"]) for r in spark.read.parquet(store).collect())
     assert again == expected
+
+
+def test_archive_with_a_corrupt_member_is_unreadable(spark):
+    # made-up archive whose second member's stored bytes are altered after packing
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", compression=zipfile.ZIP_STORED) as z:
+        z.writestr("a.csv", "first\n")
+        z.writestr("b.csv", "second-member\n")
+    broken = buf.getvalue().replace(b"second-member", b"second-memBER")
+    df = _archives(spark, [("c.zip", datetime(2023, 1, 1), broken), ("ok.zip", datetime(2023, 1, 2), _zip([("a.csv", "x\n")]))])
+    out = arc.unpack_archives(df)
+    assert [r["archive"] for r in arc.unpacked_lines(out).collect()] == ["ok.zip"]
+    assert [r["archive"] for r in arc.unpack_errors(out).collect()] == ["c.zip"]
+    inv = {(r["archive"], r["entry"]): r["readable"] for r in arc.archive_member_inventory(df).collect()}
+    assert inv == {("c.zip", -1): False, ("ok.zip", 0): True}
+    assert [r["archive"] for r in arc.archive_member_digests(df).collect()] == ["ok.zip"]
