@@ -49,7 +49,7 @@ def key_filter(keys: DataFrame) -> np.ndarray:
     while bits < min(16 * n, FILTER_BITS):
         bits *= 2
     slot = F.col(name).bitwiseAND(F.lit(bits - 1))
-    words = keys.select(F.shiftright(slot, 5).cast("int").alias("word"), F.shiftleft(F.lit(1).cast("long"), slot.bitwiseAND(F.lit(31)).cast("int")).alias("bit"))
+    words = keys.select(slot.alias("slot")).selectExpr("cast(slot >> 5 AS int) AS word", "1L << cast(slot & 31 AS int) AS bit")
     table = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     out = np.zeros(bits // 32, np.uint32)
     out[table["word"].to_numpy()] = table["bits"].to_numpy().astype(np.uint32)
