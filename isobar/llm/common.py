@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobar.session import ensure_checkpoint_dir, fresh_output_dir
+from isobar.session import fresh_output_dir
 
 FILTER_BITS = 1 << 27
 """Upper bound of a key filter: 2**27 bits, 16 MB once packed."""
@@ -62,6 +63,16 @@ def passes(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[(slot >> np.uint64(5)).astype(np.int64)] >> (slot & np.uint64(31)).astype(np.uint32)) & np.uint32(1) == 1
 
 
+def may_hold(table: np.ndarray) -> Callable[[Column], Column]:
+    """The filter ``table`` as a function on columns of 64-bit hashes. Only the hashes go to Python."""
+
+    @F.pandas_udf("boolean")
+    def check(keys: pd.Series) -> pd.Series:
+        return pd.Series(passes(table, keys.to_numpy()))
+
+    return check
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds about ``limit`` bytes of text; a longer text comes alone."""
     for batch in batches:
@@ -72,8 +83,3 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 2 << 20)
             stop = max(stop, start + 1)
             yield batch.slice(start, stop - start)
             start = stop
-
-
-def checkpointing(spark: SparkSession, fallback: str = "spark-checkpoints") -> None:
-    """Make sure iterative jobs can checkpoint to the session's shared folder."""
-    ensure_checkpoint_dir(spark, fallback)

@@ -14,12 +14,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobar.llm.common import key_filter, materialize, passes, slices
+from isobar.llm.common import key_filter, materialize, may_hold, passes, slices
 from isobar.llm.text import Hasher, text_bytes
 from isobar.sources.tables import read_table
 
@@ -185,15 +184,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     key = F.xxhash64(F.coalesce("text", F.lit("")))
     spans = repeated_spans(docs.select(key.alias("id"), "text"), length)
-    table = key_filter(spans.select("id"))
-
-    @F.pandas_udf("boolean")
-    def has_spans(ids: pd.Series) -> pd.Series:
-        return pd.Series(passes(table, ids.to_numpy()))
-
+    has_spans = may_hold(key_filter(spans.select("id")))
     columns = [c for c in docs.columns if c != "text"]
     plain = [f"kept_{k}" for k in range(len(columns))]
-    rows = docs.select(*(F.col(c).alias(k) for c, k in zip(columns, plain)), F.col("text").alias("repeats_text"), key.alias("repeats_id")).withColumn("repeats_maybe", has_spans("repeats_id"))
+    rows = docs.select(*(F.col(c).alias(k) for c, k in zip(columns, plain)), F.col("text").alias("repeats_text"), key.alias("repeats_id")).withColumn("repeats_maybe", has_spans(F.col("repeats_id")))
     free = rows.filter("not repeats_maybe").select(*plain, F.encode(F.coalesce("repeats_text", F.lit("")), "UTF-8").alias("kept"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"))
     hit = rows.filter("repeats_maybe").join(spans.select(F.col("id").alias("repeats_id"), F.col("spans").alias("repeats_spans")), "repeats_id", "left")
     hit = hit.withColumn("repeats_spans", F.coalesce("repeats_spans", F.array().cast("array<struct<start:int,stop:int>>"))).select(*plain, "repeats_text", "repeats_spans")
