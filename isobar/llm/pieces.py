@@ -7,6 +7,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from isobar.sources.tables import read_table
 SPACE = "▁"
 _CACHED = 400_000
 _UNKNOWN_COST = 10.0
+_ZIPF_SHIFT = 2.7
 
 
 @dataclass
@@ -26,7 +28,7 @@ class Pieces:
     """The vocabulary of a SentencePiece model with byte fallback, as plain tables."""
 
     ids: dict[str, int]
-    scores: list[float]
+    scores: dict[str, float]
     texts: list[bytes]
     bytes_from: int
     longest: int = field(init=False)
@@ -34,16 +36,20 @@ class Pieces:
 
     def __post_init__(self) -> None:
         self.longest = max(map(len, self.ids))
-        self.unknown = min(self.scores[i] for i in self.ids.values()) - _UNKNOWN_COST
+        self.unknown = min(self.scores.values()) - _UNKNOWN_COST
 
     @classmethod
     def load(cls, path: str) -> Pieces:
-        """Read a model file whose normalization leaves texts as they are, ids below 65,536."""
+        """Read a model file whose normalization leaves texts as they are, ids below 65,536.
+
+        A unigram model has the log-probabilities of its pieces. A BPE model only has
+        ranks, which become log-probabilities by Zipf's law.
+        """
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
         n = len(model)
-        names, scores = [model.id_to_piece(i) for i in range(n)], [model.get_score(i) for i in range(n)]
+        names = [model.id_to_piece(i) for i in range(n)]
         first = next(i for i in range(n) if model.is_byte(i))
         plain = [i for i in range(n) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         texts = [b""] * n
@@ -51,6 +57,12 @@ class Pieces:
             texts[first + i] = bytes([i])
         for i in plain:
             texts[i] = names[i].replace(SPACE, " ").encode()
+        scores = {names[i]: model.get_score(i) for i in plain}
+        ranks = sorted(scores.values(), reverse=True)
+        if all(s == round(s) for s in ranks):
+            total = log(sum(1 / (k + _ZIPF_SHIFT) for k in range(len(ranks))))
+            place = {s: k for k, s in reversed(list(enumerate(ranks)))}
+            scores = {p: -log(place[s] + _ZIPF_SHIFT) - total for p, s in scores.items()}
         return cls({names[i]: i for i in plain}, scores, texts, first)
 
     def spaces_lead(self) -> bool:
@@ -67,50 +79,41 @@ def viterbi(text: str, pieces: Pieces) -> Iterator[int]:
     the path whose last piece starts first wins. A character without a piece becomes its
     UTF-8 bytes.
     """
-    find, scores, longest = pieces.ids.get, pieces.scores, pieces.longest
+    find, longest, unknown = pieces.scores.get, pieces.longest, pieces.unknown
     best, back, done = {0: 0.0}, {}, 0
 
-    def path(end: int) -> Iterator[tuple[int, int]]:
+    def path(end: int) -> Iterator[int]:
         while end > done:
-            yield end, back[end]
+            yield end
             end = back[end]
+        yield done
 
-    def ids(bounds: list[int]) -> Iterator[int]:
-        for start, end in zip(bounds, bounds[1:]):
-            known = find(text[start:end])
+    def ids(end: int) -> Iterator[int]:
+        bounds = list(path(end))[::-1]
+        for start, stop in zip(bounds, bounds[1:]):
+            known = pieces.ids.get(text[start:stop])
             if known is None:
-                yield from (pieces.bytes_from + b for b in text[start:end].encode("utf-8", "replace"))
+                yield from (pieces.bytes_from + b for b in text[start:stop].encode("utf-8", "replace"))
             else:
                 yield known
 
     check = 4 * longest
     for end in range(1, len(text) + 1):
-        top, at = None, end - 1
-        for start in range(max(end - longest, done), end):
-            known = find(text[start:end])
-            if known is not None:
-                score = best[start] + scores[known]
-            elif start == end - 1:
-                score = best[start] + pieces.unknown
-            else:
-                continue
-            if top is None or score > top:
-                top, at = score, start
+        at = end - 1
+        top = best[at] + find(text[at:end], unknown)
+        for start in range(at - 1, max(end - longest, done) - 1, -1):
+            score = find(text[start:end])
+            if score is not None and best[start] + score >= top:
+                top, at = best[start] + score, start
         best[end], back[end] = top, at
         if end == check:
-            common = {p for p, _ in path(end)}
-            for other in range(max(end - longest + 1, done), end):
-                common &= {p for p, _ in path(other)} | ({other} if other == done else set())
-            if common:
-                final = max(common)
-                bounds = [final, *(s for _, s in path(final))]
-                yield from ids(bounds[::-1])
-                for p in range(done, final):
-                    best.pop(p, None)
-                    back.pop(p, None)
-                done = final
-            check = end + 4 * longest
-    yield from ids([len(text), *(s for _, s in path(len(text)))][::-1])
+            final = max(set.intersection(*(set(path(p)) for p in range(end - longest + 1, end + 1))))
+            yield from ids(final)
+            for p in range(done, final):
+                del best[p]
+                back.pop(p, None)
+            done, check = final, end + 4 * longest
+    yield from ids(len(text))
 
 
 class PieceEncoder:
