@@ -198,12 +198,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """The rows of ``docs`` with repeated passages cut from ``text``; texts with nothing left go.
 
-    A cut inside a character leaves bytes that are no text; they are left out. Texts
-    that were null or empty before stay.
+    Where a cut falls inside a character, its remaining bytes read as U+FFFD. Null and
+    empty texts stay, as empty ones.
     """
     cut = remove_repeats(docs, length).filter("n_removed = 0 or octet_length(kept) > 0")
     names = [c for c in docs.columns if c != "text"]
-    text = F.when(F.col("n_removed") > 0, F.replace(F.decode_text(F.col("kept")), F.lit("�"), F.lit("")))
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
     return cut.select(*(F.col(f"kept_{names.index(c)}").alias(c) if c != "text" else text.alias("text") for c in docs.columns))
 
 
