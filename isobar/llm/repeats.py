@@ -23,7 +23,8 @@ from isobar.llm.text import Hasher, text_bytes
 from isobar.sources.tables import read_table
 
 LENGTH = 400
-BLOCK = 32
+BLOCKS = (64, 8, 1)
+"""Neighbouring positions ranked at once, round after round."""
 _AT = np.uint64((1 << 31) - 1)
 
 
@@ -46,33 +47,27 @@ class Passages:
         self.starts = np.flatnonzero(self.inside)
         self.anchor_of = (best[: len(self.inside)][self.inside] & _AT).astype(np.int64)
 
-    def anchors(self, keep: Callable[[np.ndarray], np.ndarray] | None = None) -> np.ndarray:
-        """Ranks of all anchors; with ``keep``, only the strings whose anchor's rank passes it remain."""
-        at, back = np.unique(self.anchor_of, return_inverse=True)
-        ranks = self.hasher(at, at + self.length - self.window + 1)
-        if keep is not None:
-            chosen = keep(ranks)[back]
-            self.starts, self.anchor_of = self.starts[chosen], self.anchor_of[chosen]
-        return ranks
-
-    def blocks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First position of each block of strings, the rank of what all of them share and of all they cover (0 if that crosses texts)."""
-        at = np.unique(self.anchor_of - (self.anchor_of - self.starts) // BLOCK * BLOCK - BLOCK + 1)
-        ends = at + BLOCK - 1 + self.length
-        text = np.searchsorted(self.first, at + BLOCK - 1, "right") - 1
+    def anchors(self) -> np.ndarray:
+        """Ranks of all anchors."""
+        at, self.back = np.unique(self.anchor_of, return_inverse=True)
+        return self.hasher(at, at + self.length - self.window + 1)
+
+    def keep(self, chosen: np.ndarray) -> None:
+        """Go on with the strings of the chosen anchors or blocks only."""
+        chosen = chosen[self.back]
+        self.starts, self.anchor_of = self.starts[chosen], self.anchor_of[chosen]
+
+    def blocks(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First position of each block of ``size`` strings, the rank of what they share and of all they cover (0 if that crosses texts)."""
+        at, self.back = np.unique(self.anchor_of - (self.anchor_of - self.starts) // size * size - size + 1, return_inverse=True)
+        ends = at + size - 1 + self.length
+        text = np.searchsorted(self.first, at + size - 1, "right") - 1
         whole = (at >= self.first[text]) & (ends <= self.first[text + 1]) if len(at) else np.zeros(0, bool)
-        share = self.hasher(at + BLOCK - 1, at + self.length)
+        share = self.hasher(at + size - 1, at + self.length)
         cover = np.zeros(len(at), np.uint64)
         cover[whole] = self.hasher(at[whole], ends[whole]) | np.uint64(1)
         return at, share, cover
 
-    def positions(self, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All positions of the given blocks where a string starts, and their ranks."""
-        at = np.unique((blocks[:, None] + np.arange(BLOCK)).ravel())
-        at = at[(at >= 0) & (at < len(self.inside))]
-        at = at[self.inside[at]]
-        return at, self.hasher(at, at + self.length)
-
 
 def _counted(*keys: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """Different rows of ``keys`` and how often each occurs."""
@@ -86,40 +81,39 @@ def _counted(*keys: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     return [k[new] for k in ordered], np.diff(np.append(np.flatnonzero(new), len(order)))
 
 
-def _ranker(length: int, anchors: np.ndarray | None = None, partly: np.ndarray | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Ranks and counts of anchors; given their filter, of blocks; given that of blocks repeated in part, of positions."""
+def _ranker(length: int, anchors: np.ndarray | None = None, partly: tuple[np.ndarray, ...] = ()) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Ranks and counts of anchors; given their filter, of the largest blocks; then of the next smaller ones in blocks repeated in part."""
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
             found = Passages(*text_bytes(batch["text"]), length)
+            ranks = found.anchors()
             if anchors is None:
-                keys, n = _counted(found.anchors())
+                keys, n = _counted(ranks)
             else:
-                found.anchors(lambda ranks: passes(anchors, ranks))
-                at, share, cover = found.blocks()
-                if partly is None:
-                    keys, n = _counted(share, cover)
-                else:
-                    keys, n = _counted(found.positions(at[passes(partly, share)])[1])
+                found.keep(passes(anchors, ranks))
+                for size, table in zip(BLOCKS, partly):
+                    found.keep(passes(table, found.blocks(size)[1]))
+                keys, n = _counted(*found.blocks(BLOCKS[len(partly)])[1:])
             yield pa.record_batch([*(pa.array(k.view(np.int64)) for k in keys), pa.array(n, pa.int64())], names=["rank", "cover"][: len(keys)] + ["n"])
 
     return rank
 
 
-def _finder(length: int, anchors: np.ndarray, partly: np.ndarray, known: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _finder(length: int, anchors: np.ndarray, partly: tuple[np.ndarray, ...], known: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
             data, offsets = text_bytes(batch["text"])
             found = Passages(data, offsets, length)
-            found.anchors(lambda ranks: passes(anchors, ranks))
-            blocks, share, _ = found.blocks()
-            single, ranks = found.positions(blocks[passes(partly, share)])
-            starts, ranks = np.concatenate([blocks, single]), np.concatenate([share, ranks])
-            sizes = np.repeat([length + BLOCK - 1, length], [len(blocks), len(single)])
-            maybe = passes(known, ranks)
-            starts, ranks, sizes = starts[maybe], ranks[maybe], sizes[maybe]
-            text = np.searchsorted(offsets, starts + sizes - length, "right") - 1
-            yield pa.record_batch([batch["id"].take(pa.array(text)), pa.array(ranks.view(np.int64)), pa.array((starts - offsets[text]).astype(np.int32)), pa.array((starts - offsets[text] + sizes).astype(np.int32))], names=["id", "rank", "start", "stop"])
+            found.keep(passes(anchors, found.anchors()))
+            for k, size in enumerate(BLOCKS):
+                starts, ranks, cover = found.blocks(size)
+                maybe = passes(known, ranks) & (cover != 0)
+                at, text = starts[maybe], np.searchsorted(offsets, starts[maybe], "right") - 1
+                at = (at - offsets[text]).astype(np.int32)
+                yield pa.record_batch([batch["id"].take(pa.array(text)), pa.array(ranks[maybe].view(np.int64)), pa.array(at), pa.array(at + np.int32(size - 1 + length))], names=["id", "rank", "start", "stop"])
+                if k < len(partly):
+                    found.keep(passes(partly[k], ranks))
 
     return find
 
@@ -142,16 +136,19 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     result has one row per different text with any: ``id`` and ``spans``, which may overlap.
     """
 
-    def ranks(schema: str, *filters: np.ndarray) -> DataFrame:
+    def ranks(schema: str, *filters) -> DataFrame:
         return texts.select("text").mapInArrow(_ranker(length, *filters), schema)
 
     once = ranks("rank long, n long").groupBy("rank").agg(F.sum("n").alias("n")).filter("n > 1").select("rank")
     anchors = key_filter(materialize(once, "repeats-anchors"))
-    blocks = ranks("rank long, cover long, n long", anchors).groupBy("rank").agg(F.sum("n").alias("n"), F.min("cover").alias("low"), F.max("cover").alias("high")).filter("n > 1")
-    blocks = materialize(blocks.select("rank", (F.col("low").eqNullSafe(F.col("high")) & (F.col("low") != 0)).alias("whole")), "repeats-blocks")
-    partly = key_filter(blocks.filter("not whole").select("rank"))
-    single = ranks("rank long, n long", anchors, partly).groupBy("rank").agg(F.sum("n").alias("n")).filter("n > 1")
-    known = materialize(blocks.filter("whole").select("rank").unionByName(single.select("rank")), "repeats-known")
+    known, partly = None, ()
+    for size in BLOCKS:
+        blocks = ranks("rank long, cover long, n long", anchors, partly).groupBy("rank").agg(F.sum("n").alias("n"), F.min("cover").alias("low"), F.max("cover").alias("high")).filter("n > 1")
+        blocks = materialize(blocks.select("rank", (F.col("low").eqNullSafe(F.col("high")) & (F.col("low") != 0)).alias("whole")), "repeats-blocks")
+        whole = blocks.filter("whole").select("rank")
+        known = whole if known is None else known.unionByName(whole)
+        if size > 1:
+            partly += (key_filter(blocks.filter("not whole").select("rank")),)
     found = texts.select("id", "text").mapInArrow(_finder(length, anchors, partly, key_filter(known)), "id long, rank long, start int, stop int")
     found = materialize(found, "repeats-found").join(known, "rank")
     return materialize(found.groupBy("id").agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "repeats-spans")
