@@ -28,12 +28,22 @@ BLOCKS = (64, 8, 1)
 _AT = np.uint64((1 << 31) - 1)
 
 
+def window(length: int) -> int:
+    """Over how many neighbouring strings of ``length`` bytes an anchor is chosen: a power of two, up to a third of the length."""
+    return max(1 << (length // 3).bit_length() - 1, 1)
+
+
+def block_sizes(length: int) -> tuple[int, ...]:
+    """The sizes of ``BLOCKS`` that fit into a window."""
+    return tuple(size for size in BLOCKS if size <= window(length))
+
+
 class Passages:
     """The strings of ``length`` bytes in a buffer of texts, by anchor, block and position."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, length: int):
         self.hasher, self.length = Hasher(data), length
-        self.window = max(1 << (length // 3).bit_length() - 1, 1)
+        self.window = window(length)
         self.inside = np.ones(max(len(data) - length + 1, 0), bool)
         for end in offsets[1:-1]:
             self.inside[max(end - length + 1, 0) : end] = False
@@ -92,9 +102,9 @@ def _ranker(length: int, anchors: np.ndarray | None = None, partly: tuple[np.nda
                 keys, n = _counted(ranks)
             else:
                 found.keep(passes(anchors, ranks))
-                for size, table in zip(BLOCKS, partly):
+                for size, table in zip(block_sizes(length), partly):
                     found.keep(passes(table, found.blocks(size)[1]))
-                keys, n = _counted(*found.blocks(BLOCKS[len(partly)])[1:])
+                keys, n = _counted(*found.blocks(block_sizes(length)[len(partly)])[1:])
             yield pa.record_batch([*(pa.array(k.view(np.int64)) for k in keys), pa.array(n, pa.int64())], names=["rank", "cover"][: len(keys)] + ["n"])
 
     return rank
@@ -106,7 +116,7 @@ def _finder(length: int, anchors: np.ndarray, partly: tuple[np.ndarray, ...], kn
             data, offsets = text_bytes(batch["text"])
             found = Passages(data, offsets, length)
             found.keep(passes(anchors, found.anchors()))
-            for k, size in enumerate(BLOCKS):
+            for k, size in enumerate(block_sizes(length)):
                 starts, ranks, cover = found.blocks(size)
                 maybe = passes(known, ranks) & (cover != 0)
                 at, text = starts[maybe], np.searchsorted(offsets, starts[maybe], "right") - 1
@@ -142,7 +152,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     once = ranks("rank long, n long").groupBy("rank").agg(F.sum("n").alias("n")).filter("n > 1").select("rank")
     anchors = key_filter(materialize(once, "repeats-anchors"))
     known, partly = None, ()
-    for size in BLOCKS:
+    for size in block_sizes(length):
         blocks = ranks("rank long, cover long, n long", anchors, partly).groupBy("rank").agg(F.sum("n").alias("n"), F.min("cover").alias("low"), F.max("cover").alias("high")).filter("n > 1")
         blocks = materialize(blocks.select("rank", (F.col("low").eqNullSafe(F.col("high")) & (F.col("low") != 0)).alias("whole")), "repeats-blocks")
         whole = blocks.filter("whole").select("rank")

@@ -108,6 +108,7 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Data
     shards, blocks = (max(1, -(-df.count() // size)) for df, size in ((vectors, SHARD), (queries, QUERIES)))
     place = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
     asked = queries.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int").alias("block"), place.alias("home"))
+    asked = materialize(asked, "search-queries")
     held = vectors.select("vec_id", "vector", place.alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
 
     def search(rows: DataFrame) -> DataFrame:
