@@ -15,8 +15,8 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -68,61 +68,62 @@ def hourly_features(obs: DataFrame) -> DataFrame:
 IMPUTATION_INPUTS = ["dew_point", "humidity", "pressure", "magnus", "hour_sin", "hour_cos", "doy_sin", "doy_cos"]
 
 
-def temperature_imputation(obs: DataFrame, holdout_fraction: float = 0.2):
+def _imputation_model(known: DataFrame):
+    """Mean imputation of absent inputs and a linear model of temperature, fitted to ``known`` readings."""
+    stages = [
+        Imputer(inputCols=IMPUTATION_INPUTS, outputCols=[f"{c}_known" for c in IMPUTATION_INPUTS]),
+        VectorAssembler(inputCols=[f"{c}_known" for c in IMPUTATION_INPUTS], outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="temperature", regParam=1e-4, solver="normal"),
+    ]
+    return Pipeline(stages=stages).fit(known)
+
+
+def _imputation_features(obs: DataFrame) -> DataFrame:
+    return hourly_features(obs).withColumn("magnus", magnus_temperature_f(F.col("dew_point"), F.col("humidity")))
+
+
+def temperature_imputation(obs: DataFrame) -> DataFrame:
     """Fit a linear model of dry-bulb temperature and fill missing readings.
 
     Features: dew point, relative humidity, station pressure, the Magnus
     temperature implied by dew point and humidity, and the time of day and
-    year as sine/cosine pairs. Rows with a reading and all features train the
-    model, except a deterministic held-out share used for the error report.
-    Returns ``(filled, metrics)``: every report with complete features as
-    ``STATION, DATE, lat, lon, observed, predicted, filled, imputed, held_out``,
-    and a one-row frame of held-out RMSE, the RMSE of predicting the training
-    mean, and row counts.
+    year as sine/cosine pairs; an absent one counts as its mean. All known
+    readings train the model. Returns one row per report: ``STATION, DATE, lat,
+    lon, observed, predicted, filled, imputed``.
     """
-    feats = hourly_features(obs).withColumn(
-        "magnus", magnus_temperature_f(F.col("dew_point"), F.col("humidity"))
-    )
-    # The feature table is small (a few numbers per report) and is read by
-    # several passes (fit, evaluation, scoring), so it is kept in memory and
-    # spilled to disk under pressure; lost blocks are recomputed from lineage.
-    complete = feats.dropna(subset=IMPUTATION_INPUTS).persist(StorageLevel.MEMORY_AND_DISK)
-    labelled = complete.where(F.col("temperature").isNotNull()).withColumn(
-        "held_out", holdout(F.concat_ws("|", "STATION", "DATE"), holdout_fraction)
-    )
-    model = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=IMPUTATION_INPUTS, outputCol="features"),
-            LinearRegression(featuresCol="features", labelCol="temperature", regParam=1e-4, solver="normal"),
-        ]
-    ).fit(labelled.where(~F.col("held_out")))
-    scored = model.transform(complete).withColumnRenamed("prediction", "predicted")
-    test = model.transform(labelled.where(F.col("held_out")))
-    rmse = RegressionEvaluator(labelCol="temperature", predictionCol="prediction", metricName="rmse").evaluate(test)
-    train_mean = labelled.where(~F.col("held_out")).agg(F.avg("temperature")).first()[0]
-    base = labelled.where(F.col("held_out")).agg(
-        F.sqrt(F.avg(F.pow(F.col("temperature") - F.lit(train_mean), 2))).alias("b"), F.count(F.lit(1)).alias("n")
-    ).first()
-    spark = obs.sparkSession
-    metrics = spark.createDataFrame(
-        [(float(rmse), float(base["b"]), int(base["n"]))], "rmse double, baseline_rmse double, held_out_rows bigint"
+    # The feature table is small (a few numbers per report) and is read for
+    # fitting and scoring, so it is kept in memory and spilled under pressure.
+    feats = _imputation_features(obs).persist(StorageLevel.MEMORY_AND_DISK)
+    scored = _imputation_model(feats.where(F.col("temperature").isNotNull())).transform(feats)
+    return scored.select(
+        "STATION", "DATE", "lat", "lon", F.col("temperature").alias("observed"), F.col("prediction").alias("predicted"),
+        F.coalesce("temperature", "prediction").alias("filled"), F.col("temperature").isNull().alias("imputed"),
     )
-    held = labelled.select("STATION", "DATE", "held_out")
-    filled = (
-        scored.join(held, ["STATION", "DATE"], "left")
-        .select(
-            "STATION",
-            "DATE",
-            "lat",
-            "lon",
-            F.col("temperature").alias("observed"),
-            "predicted",
-            F.coalesce("temperature", "predicted").alias("filled"),
-            F.col("temperature").isNull().alias("imputed"),
-            F.coalesce("held_out", F.lit(False)).alias("held_out"),
-        )
+
+
+def temperature_imputation_metrics(obs: DataFrame) -> DataFrame:
+    """Held-out error of the imputation model, beside that of predicting the training mean.
+
+    Readings of every fifth day of the month are held out; the others train.
+    Returns one row: ``train``, ``held_out``, ``model_rmse``, ``baseline_rmse``,
+    the errors null if either side is empty.
+    """
+    feats = _imputation_features(obs).where(F.col("temperature").isNotNull()).withColumn("held", F.dayofmonth("ts") % 5 == 0)
+    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    train, test = feats.where(~F.col("held")), feats.where("held")
+    counts = feats.agg(F.count_if(~F.col("held")).alias("train"), F.count_if("held").alias("held_out"))
+    n = counts.first()
+    if not n["train"] or not n["held_out"]:
+        return counts.select("train", "held_out", F.lit(None).cast("double").alias("model_rmse"), F.lit(None).cast("double").alias("baseline_rmse"))
+    mean = train.agg(F.avg("temperature")).first()[0]
+
+    def error(guess: Column) -> Column:
+        return F.sqrt(F.avg(F.pow(F.col("temperature") - guess, 2)))
+
+    return _imputation_model(train).transform(test).agg(
+        F.lit(n["train"]).alias("train"), F.count(F.lit(1)).alias("held_out"),
+        error(F.col("prediction")).alias("model_rmse"), error(F.lit(mean)).alias("baseline_rmse"),
     )
-    return filled, metrics
 
 
 def season_of(ts: Column) -> Column:
@@ -136,49 +137,44 @@ def season_of(ts: Column) -> Column:
 def reading_anomalies(obs: DataFrame, threshold: float = 3.5, min_readings: int = 20) -> DataFrame:
     """Flag dry-bulb readings unusual for their station, season and hour of day.
 
-    The model per ``(STATION, season, hour)`` is the median and the median
-    absolute deviation of its history, both from mergeable percentile
-    sketches. A reading's robust score is ``0.6745 * (x - median) / MAD``;
-    it is an anomaly when the score's magnitude exceeds ``threshold`` and the
-    cell has at least ``min_readings`` readings.
+    The model of a group of readings is the median and the median absolute
+    deviation, from mergeable percentile sketches. A reading is held against
+    the narrowest group with ``min_readings`` readings or more: its station,
+    season and hour; its station and season; its season and hour at all
+    stations; or all readings. Its robust score is ``0.6745 * (x - median) / MAD``,
+    and it is an anomaly when the score's magnitude exceeds ``threshold``.
     """
     feats = hourly_features(obs).where(F.col("temperature").isNotNull())
-    feats = feats.withColumn("season", season_of(F.col("ts"))).withColumn("hour", F.hour("ts"))
-    # The features are read three times (centre, spread, scoring); keep them.
+    feats = feats.withColumn("season", season_of(F.col("ts"))).withColumn("hour", F.hour("ts")).withColumn("every", F.lit(1))
+    # The features are read for each group's centre and spread and for scoring; keep them.
     feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
-    keys = ["STATION", "season", "hour"]
-    centre = feats.groupBy(*keys).agg(
-        F.percentile_approx("temperature", 0.5, 10000).alias("median"), F.count(F.lit(1)).alias("readings")
-    )
-    dev = feats.join(centre, keys).withColumn("_ad", F.abs(F.col("temperature") - F.col("median")))
-    spread = dev.groupBy(*keys).agg(F.percentile_approx("_ad", 0.5, 10000).alias("mad"))
-    model = centre.join(spread, keys)
-    score = F.lit(0.6745) * (F.col("temperature") - F.col("median")) / F.col("mad")
-    return (
-        feats.join(model, keys)
-        .select(
-            "STATION", "DATE", "lat", "lon", "season", "hour", F.col("temperature").alias("value"),
-            F.col("median").alias("expected"), "mad", "readings",
-            F.when(F.col("mad") > 0, score).alias("score"),
-        )
-        .withColumn(
-            "anomaly",
-            (F.col("readings") >= min_readings)
-            & F.coalesce(F.abs(F.col("score")) > threshold, (F.col("mad") == 0) & (F.col("value") != F.col("expected"))),
-        )
+    scored, found = feats, []
+    for k, keys in enumerate((["STATION", "season", "hour"], ["STATION", "season"], ["season", "hour"], ["every"])):
+        centre = feats.groupBy(*keys).agg(F.percentile_approx("temperature", 0.5, 10000).alias("median"), F.count(F.lit(1)).alias("readings"))
+        if keys != ["every"]:
+            centre = centre.where(F.col("readings") >= min_readings)
+        off = feats.join(centre, keys).withColumn("_ad", F.abs(F.col("temperature") - F.col("median")))
+        model = off.groupBy(*keys, "median", "readings").agg(F.percentile_approx("_ad", 0.5, 10000).alias("mad"))
+        scored = scored.join(model.select(*keys, F.struct(F.lit(" ".join(keys)).alias("group"), "median", "mad", "readings").alias(f"_m{k}")), keys, "left")
+        found.append(F.col(f"_m{k}"))
+    scored = scored.withColumn("_m", F.coalesce(*found))
+    score = F.lit(0.6745) * (F.col("temperature") - F.col("_m.median")) / F.nullif(F.col("_m.mad"), F.lit(0.0))
+    return scored.select(
+        "STATION", "DATE", "lat", "lon", "season", "hour", F.col("temperature").alias("value"),
+        F.col("_m.median").alias("expected"), F.col("_m.mad").alias("mad"), F.col("_m.readings").alias("readings"),
+        score.alias("score"), F.coalesce(F.abs(score) > threshold, F.col("temperature") != F.col("_m.median")).alias("anomaly"), F.col("_m.group").alias("model"),
     )
 
 
 NOWCAST_INPUTS = ["precip_now", "wet_recent", "humidity", "pressure_change", "visibility", "wind_speed", "cover"]
 
 
-def nowcast_features(obs: DataFrame, lookback_hours: float = 6.0, horizon_hours: float = 12.0) -> DataFrame:
+def nowcast_features(obs: DataFrame, lookback_hours: float = 6.0) -> DataFrame:
     """Per hourly report: recent-precipitation features and whether the next report is wet.
 
-    ``label`` is 1.0 when the station's next report within ``horizon_hours``
-    shows measurable precipitation (a number above zero; trace is not
-    measurable), 0.0 when it is dry, NULL when there is no next report in
-    range. Windows run over (station, day) buckets that carry a halo of the
+    ``label`` is 1.0 when the station's next report, however much later, shows
+    measurable precipitation (a number above zero; trace is not measurable),
+    0.0 when it is dry, NULL for a station's last report. Windows run over (station, day) buckets that carry a halo of the
     neighbouring hours, so a station with a large share of the rows is spread
     over many tasks.
     """
@@ -201,19 +197,24 @@ def nowcast_features(obs: DataFrame, lookback_hours: float = 6.0, horizon_hours:
         F.coalesce(to_number("HourlyWindSpeed"), F.lit(0.0)).alias("wind_speed"),
         cover.cast("double").alias("cover"),
     ).where(F.col("_t").isNotNull())
-    back, ahead = int(lookback_hours * 3600), int(horizon_hours * 3600)
-    spread = time_buckets(base, "_t", width=86400, before=back, after=ahead).repartition("STATION", "_b")
+    back, day = int(lookback_hours * 3600), 86400
+    spread = time_buckets(base, "_t", width=day, before=back, after=0).repartition("STATION", "_b")
     w = Window.partitionBy("STATION", "_b").orderBy("_t")
     recent = F.max("_wet").over(w.rangeBetween(-back, -1))
-    nxt = F.first(F.struct("_t", "_wet"), ignorenulls=True).over(w.rangeBetween(1, ahead))
+    nxt = F.first(F.struct("_t", "_wet"), ignorenulls=True).over(w.rangeBetween(1, day))
+    # The last report of a day is followed by the first of the next day that has any.
+    days = base.groupBy("STATION", F.floor(F.col("_t") / day).alias("_day")).agg(F.min(F.struct("_t", "_wet")).alias("_first"))
+    later = days.select("STATION", "_day", F.lead("_first").over(Window.partitionBy("STATION").orderBy("_day")).alias("_later"))
     return (
         spread.select("*", recent.alias("wet_recent"), nxt.alias("_n"))
         .where(~F.col("_halo"))
+        .withColumn("_day", F.floor(F.col("_t") / day))
+        .join(later, ["STATION", "_day"], "left")
         .select(
             "STATION", "DATE", "lat", "lon", "_t",
             "precip_now", F.coalesce("wet_recent", F.lit(0.0)).alias("wet_recent"),
             "humidity", "pressure_change", "visibility", "wind_speed", "cover",
-            F.col("_n._wet").alias("label"),
+            F.coalesce(F.col("_n._wet"), F.col("_later._wet")).alias("label"),
         )
     )
 

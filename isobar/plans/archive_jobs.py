@@ -63,15 +63,25 @@ def _records(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     return land_archive_records(spark, lines, out)
 
 
-def unpack_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line of every top-level CSV member of the landed archives."""
-    unpacked = arc.unpack_archives(read_table(spark, tables_dir, "archives"))
-    return arc.unpacked_lines(unpacked).select("archive", "member", "entry", "line_no", "line")
+def unpack_archives(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Every line of every top-level CSV member of the landed archives.
+
+    Archives that are not readable are reported in ``out/unreadable``.
+    """
+    out = out or fresh_output_dir(spark, "unpack_archives")
+    lines, _ = land_archive_lines(spark, read_table(spark, tables_dir, "archives"), out)
+    return lines.select("archive", "member", "entry", "line_no", "line")
 
 
 def unreadable_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archives that are not readable zip files, with the reason."""
-    return arc.unpack_errors(arc.unpack_archives(read_table(spark, tables_dir, "archives")))
+    """Archives that are not readable zip files, with their landing time and the reason.
+
+    An archive is readable if all its entries extract in full with their stored checksums.
+    """
+    archives = read_table(spark, tables_dir, "archives")
+    errors = arc.unpack_errors(arc.unpack_archives(archives)).withColumnRenamed("error", "reason")
+    landed = archives.select("archive", F.col("landed_at").cast("timestamp_ntz").alias("landed_at"))
+    return landed.join(errors, "archive")
 
 
 def archive_member_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +109,7 @@ def arrival_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     stats = recs.groupBy("archive", "entry").agg(
         F.max(canonical_timestamp("DATE")).alias("newest"), F.count(F.lit(1)).alias("records")
     )
-    members = lines.select("archive", "entry", "member").distinct()
+    members = arc.unpacked_members(spark.read.parquet(f"{out}/unpacked"))
     landed = archives.select("archive", F.col("landed_at").cast("timestamp_ntz").alias("landed_at"))
     lag = (precise_seconds(F.col("landed_at")) - precise_seconds(F.col("newest"))) / F.lit(3600.0)
     return (
@@ -219,41 +229,36 @@ def upsert_station_files(spark: SparkSession, archives: DataFrame, store: str, b
     The store is parquet at ``store`` partitioned by a hash bucket of the
     member name. For each member the copy from the latest archive wins
     (``landed_at``, then archive name, then the last entry within an
-    archive); only buckets touched by the new archives are rewritten, with
-    dynamic partition overwrite. Applying the same archives again leaves the
-    store unchanged. Returns the store as ``member, archive, line_no, line``.
+    archive), even if that copy is empty; only buckets touched by the new
+    archives are rewritten, with dynamic partition overwrite. A member without
+    lines keeps a row of ``line_no = 0`` that records its version. Applying archives in
+    several steps, or again, gives the same store as applying them at once.
+    Returns the store as ``member, archive, line_no, line``.
     """
-    lines = arc.unpacked_lines(arc.unpack_archives(archives)).where(F.col("line") != "")
+    stage = fresh_output_dir(spark, "upsert_station_files")
+    arc.unpack_archives(archives).write.parquet(stage)
+    unpacked = spark.read.parquet(stage)
+    lines = arc.unpacked_lines(unpacked).where(F.col("line") != "")
+    marks = arc.unpacked_members(unpacked).join(lines.select("archive", "entry").distinct(), ["archive", "entry"], "left_anti").select("archive", "entry", "member", F.lit(0).cast("bigint").alias("line_no"), F.lit(None).cast("string").alias("line"))
     landed = archives.select("archive", F.col("landed_at").cast("timestamp_ntz").alias("landed_at"))
-    new_rows = lines.join(landed, "archive").select(
-        "member", "archive", "landed_at", "entry", "line_no", "line",
-        F.pmod(F.xxhash64("member"), F.lit(buckets)).cast("int").alias("bucket"),
-    )
     version = ["member", "archive", "landed_at", "entry"]
-    current = spark.read.parquet(store) if path_exists(spark, f"{store.rstrip('/')}/_SUCCESS") else None
-    candidates = new_rows.select(*version, "bucket").distinct()
-    if current is not None:
-        touched = candidates.select("bucket").distinct()
-        kept_old = current.join(touched, "bucket", "left_semi")
-        pool = kept_old.select(*version, "line_no", "line", "bucket").unionByName(
-            new_rows.select(*version, "line_no", "line", "bucket")
-        )
-        candidates = candidates.unionByName(kept_old.select(*version, "bucket").distinct())
-    else:
-        pool = new_rows
-    winners = candidates.groupBy("member").agg(F.max(F.struct("landed_at", "archive", "entry")).alias("_w")).select(
-        "member", F.col("_w.landed_at").alias("landed_at"), F.col("_w.archive").alias("archive"),
-        F.col("_w.entry").alias("entry"),
+    columns = [*version, "line_no", "line", "bucket"]
+    pool = lines.unionByName(marks).join(landed, "archive").withColumn("bucket", F.pmod(F.xxhash64("member"), F.lit(buckets)).cast("int")).select(*columns)
+    if path_exists(spark, f"{store.rstrip('/')}/bucket=*"):
+        touched = pool.select("bucket").distinct()
+        pool = pool.unionByName(spark.read.parquet(store).join(touched, "bucket", "left_semi").select(*columns))
+    winners = pool.groupBy("member").agg(F.max(F.struct("landed_at", "archive", "entry")).alias("_w")).select(
+        "member", F.col("_w.landed_at").alias("landed_at"), F.col("_w.archive").alias("archive"), F.col("_w.entry").alias("entry")
     )
     merged = pool.join(winners, version, "left_semi").dropDuplicates(["member", "line_no"]).checkpoint()
     (
-        merged.select(*version, "line_no", "line", "bucket")
+        merged.select(*columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(store)
     )
-    return spark.read.parquet(store).select("member", "archive", "line_no", "line")
+    return spark.read.parquet(store).where("line_no > 0").select("member", "archive", "line_no", "line")
 
 
 def upsert_station_files_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:

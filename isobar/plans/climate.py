@@ -325,7 +325,7 @@ def location_month_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return obs.groupBy(F.date_format(t, "yyyy-MM").alias("month"), "lat", "lon").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(v).alias("numeric"),
-        F.countDistinct(F.when(v.isNotNull(), F.date_format(t, "yyyy-MM-dd HH"))).alias("hours"),
+        F.countDistinct(F.when(v.isNotNull(), F.dayofmonth(t) * 24 + F.hour(t))).alias("hours"),
     )
 
 

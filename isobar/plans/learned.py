@@ -23,13 +23,12 @@ def remark_decoding(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def temperature_imputation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dry-bulb readings with model predictions, missing readings filled."""
-    filled, _ = models.temperature_imputation(observations(spark, tables_dir))
-    return filled
+    return models.temperature_imputation(observations(spark, tables_dir))
 
 
 def temperature_imputation_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out error of the imputation model against predicting the mean."""
-    return models.temperature_imputation(observations(spark, tables_dir))[1]
+    return models.temperature_imputation_metrics(observations(spark, tables_dir))
 
 
 def reading_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:

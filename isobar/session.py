@@ -25,10 +25,20 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, checked through Hadoop's FileSystem (any scheme Spark reads)."""
+    """Whether anything matches ``path``, a glob, checked through Hadoop's FileSystem (any scheme Spark reads)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p))
+
+
+def move_into_place(spark: SparkSession, path: str, target: str) -> None:
+    """Rename the folder ``path`` to ``target``, whose parent is created if missing."""
+    jvm = spark.sparkContext._jvm
+    old, new = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(target)
+    fs = old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(new.getParent())
+    if not fs.rename(old, new):
+        raise OSError(f"could not move {path} to {target}")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> None:

@@ -70,9 +70,11 @@ def _unpack_batches(batches: Iterator[pd.DataFrame], csv_only: bool) -> Iterator
             try:
                 z = _open(bytes(content))
                 for entry, info in enumerate(z.infolist()):
+                    data = z.read(info)
                     if csv_only and not is_top_level_csv(info.filename):
                         continue
-                    for no, line in enumerate(_split_lines(z.read(info)), start=1):
+                    buf.append((archive, entry, info.filename, 0, None, None))
+                    for no, line in enumerate(_split_lines(data), start=1):
                         buf.append((archive, entry, info.filename, no, line, None))
                         if len(buf) >= _BATCH_LINES:
                             yield pd.DataFrame(buf, columns=cols)
@@ -91,7 +93,8 @@ def unpack_archives(archives: DataFrame, csv_only: bool = True) -> DataFrame:
     ``archives`` holds ``archive`` (name) and ``content`` (zip bytes). Members
     are the top-level ``*.csv`` entries unless ``csv_only`` is false; ``entry``
     is the 0-based position in the archive, so a name stored twice keeps both
-    copies apart. Lines split at ``\\n`` with a preceding ``\\r`` removed;
+    copies apart. Each member begins with a row of ``line_no = 0`` and no line, so
+    empty members count too. Lines split at ``\\n`` with a preceding ``\\r`` removed;
     blank lines are kept. An unreadable archive yields a single row with
     ``entry = -1``, NULL line and the reason in ``error``.
     """
@@ -107,7 +110,13 @@ def unpacked_lines(unpacked: DataFrame) -> DataFrame:
     an anti-join on the (few) archives with an error row.
     """
     failed = unpacked.where(F.col("error").isNotNull()).select("archive").distinct()
-    return unpacked.where(F.col("error").isNull()).drop("error").join(failed, "archive", "left_anti")
+    return unpacked.where(F.col("line_no") > 0).drop("error").join(failed, "archive", "left_anti")
+
+
+def unpacked_members(unpacked: DataFrame) -> DataFrame:
+    """``archive, entry, member`` of every member of the archives that are readable, empty ones too."""
+    failed = unpacked.where(F.col("error").isNotNull()).select("archive").distinct()
+    return unpacked.where(F.col("line_no") == 0).select("archive", "entry", "member").join(failed, "archive", "left_anti")
 
 
 def unpack_errors(unpacked: DataFrame) -> DataFrame:

@@ -76,3 +76,17 @@ def test_archive_with_a_corrupt_member_is_unreadable(spark):
     inv = {(r["archive"], r["entry"]): r["readable"] for r in arc.archive_member_inventory(df).collect()}
     assert inv == {("c.zip", -1): False, ("ok.zip", 0): True}
     assert [r["archive"] for r in arc.archive_member_digests(df).collect()] == ["ok.zip"]
+
+
+def test_upsert_in_steps_equals_upsert_at_once(spark, scratch):
+    """Members share the one bucket; the latest copy of one is empty."""
+    steps = [
+        _archives(spark, [("w1.zip", datetime(2023, 1, 1), _zip([("s.csv", "h\na\n"), ("t.csv", "h\nt\n")]))]),
+        _archives(spark, [("w2.zip", datetime(2023, 2, 1), _zip([("u.csv", "h\nu\n"), ("t.csv", "")]))]),
+        _archives(spark, [("w0.zip", datetime(2022, 2, 1), _zip([("t.csv", "old\n")]))]),
+    ]
+    for step in steps:
+        got = upsert_station_files(spark, step, f"{scratch}/steps", buckets=1)
+    once = upsert_station_files(spark, steps[0].unionByName(steps[1]).unionByName(steps[2]), f"{scratch}/once", buckets=1)
+    assert sorted(got.collect()) == sorted(once.collect())
+    assert {r["member"] for r in got.collect()} == {"s.csv", "u.csv"}

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from isobar.operators.codes import decode_remarks
 from isobar.operators.geo import spatial_outlier_screening
-from isobar.operators.models import climate_clusters, precipitation_nowcast, reading_anomalies, temperature_imputation
+from isobar.operators.models import (
+    climate_clusters,
+    nowcast_features,
+    precipitation_nowcast,
+    reading_anomalies,
+    temperature_imputation,
+    temperature_imputation_metrics,
+)
 from isobar.schema import LCD_SCHEMA
 
 
@@ -55,13 +62,29 @@ def _synthetic(n_days=60, seed=3, outliers=()):
 
 
 def test_imputation_beats_the_mean_on_held_out_rows(spark):
-    filled, metrics = temperature_imputation(_obs(spark, _synthetic()))
-    m = metrics.first()
-    assert m["held_out_rows"] > 50 and m["rmse"] < 0.25 * m["baseline_rmse"]
+    obs = _obs(spark, _synthetic())
+    filled, m = temperature_imputation(obs), temperature_imputation_metrics(obs).first()
+    assert m["held_out"] > 50 and m["model_rmse"] < 0.25 * m["baseline_rmse"]
     f = filled.where("imputed").collect()
     assert f and all(r["filled"] == r["predicted"] and r["observed"] is None for r in f)
 
 
+def test_models_cover_every_report(spark):
+    """Repeated records, absent inputs, short histories and long gaps: nothing is left out."""
+    rows = _synthetic(n_days=20)
+    rows += [dict(rows[0]), dict(rows[0], HourlyDewPointTemperature="", HourlyDryBulbTemperature="")]
+    rows += [dict(rows[1], STATION="rare", DATE=d) for d in ("2023-01-01T01:00:00", "2023-01-01T20:00:00", "2023-03-01T00:00:00")]
+    obs = _obs(spark, rows)
+    reports = hourly = obs.where("trim(REPORT_TYPE) IN ('FM-15', 'FM-16', 'FM-12')").count()
+    filled = temperature_imputation(obs)
+    assert filled.count() == reports and filled.where("filled IS NULL").count() == 0
+    scored = reading_anomalies(obs)
+    assert scored.count() == filled.where("observed IS NOT NULL").count() and scored.where("readings < 20").count() == 0
+    features = nowcast_features(obs)
+    assert features.count() == hourly
+    assert [r["label"] is None for r in features.where("STATION = 'rare'").orderBy("DATE").collect()] == [False, False, True]
+
+
 def test_anomalies_flag_injected_spikes(spark):
     out = reading_anomalies(_obs(spark, _synthetic(outliers={(1, 4), (9, 10)})), min_readings=5)
     flagged = {r["DATE"] for r in out.where("anomaly").collect()}
