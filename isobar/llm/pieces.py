@@ -7,7 +7,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from math import log
+from math import inf, log
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from isobar.llm.common import slices
 from isobar.sources.tables import read_table
 
 SPACE = "▁"
-_CACHED = 400_000
+_CACHED = 700_000
 _UNKNOWN_COST = 10.0
 _ZIPF_SHIFT = 2.7
 
@@ -33,8 +33,11 @@ class Pieces:
     bytes_from: int
     longest: int = field(init=False)
     unknown: float = field(init=False)
+    starts: dict[str, float] = field(init=False)
+    """Scores of all pieces, and minus infinity for what only begins one."""
 
     def __post_init__(self) -> None:
+        self.starts = {p[:k]: -inf for p in self.ids for k in range(1, len(p))} | self.scores
         self.longest = max(map(len, self.ids))
         self.unknown = min(self.scores.values()) - _UNKNOWN_COST
 
@@ -116,6 +119,36 @@ def viterbi(text: str, pieces: Pieces) -> Iterator[int]:
     yield from ids(len(text))
 
 
+def split_word(word: str, pieces: Pieces) -> bytes:
+    """The same split as :func:`viterbi` finds, as unsigned 16-bit ids, for a text that fits in the window."""
+    find, n = pieces.starts.get, len(word)
+    best, back = [0.0] + [-inf] * n, [0] * (n + 1)
+    for start in range(n):
+        here, end = best[start], start + 1
+        score = find(word[start:end])
+        if score is None or score == -inf:
+            if here + pieces.unknown > best[end]:
+                best[end], back[end] = here + pieces.unknown, start
+        while score is not None:
+            if here + score > best[end]:
+                best[end], back[end] = here + score, start
+            end += 1
+            if end > n:
+                break
+            score = find(word[start:end])
+    ids, end = [], n
+    while end:
+        start = back[end]
+        known = pieces.ids.get(word[start:end])
+        if known is None:
+            ids.extend(pieces.bytes_from + b for b in reversed(word[start:end].encode("utf-8", "replace")))
+        else:
+            ids.append(known)
+        end = start
+    ids.reverse()
+    return array("H", ids).tobytes()
+
+
 class PieceEncoder:
     """Encodes whole texts. Where a space begins a word, all paths meet, so words are searched one by one and remembered."""
 
@@ -137,7 +170,8 @@ class PieceEncoder:
         if len(known) > _CACHED:
             known.clear()
         for word in set(words).difference(known):
-            known[word] = array("H", viterbi(word, self.pieces)).tobytes()
+            short = len(word) <= 4 * self.pieces.longest
+            known[word] = split_word(word, self.pieces) if short else array("H", viterbi(word, self.pieces)).tobytes()
         return b"".join(map(known.__getitem__, words))
 
 

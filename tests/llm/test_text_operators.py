@@ -152,6 +152,7 @@ def test_viterbi_finds_the_best_split():
 
     for text in ("▁the", "▁unbelievable", "thethethe" * 40, "▁é😀x\n" * 30):
         ids = list(pieces.viterbi(text, model))
+        assert np.frombuffer(pieces.split_word(text, model), np.uint16).tolist() == ids
         assert b"".join(model.texts[i] for i in ids).decode().replace(" ", "▁") == text
         if text.isascii() or text[1:].isascii():
             assert sum(model.scores[model.texts[i].decode().replace(" ", "▁")] for i in ids) == pytest.approx(best(text))
