@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("observations", "archives", "raw_lines", "listing_pages", "average_shards")
+TABLES = ("observations", "archives", "raw_lines", "listing_pages", "average_shards", "hourly_runs")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -2,12 +2,12 @@
 
 import pytest
 
-from isobar.plans import acquisition, climate, profiles
+from isobar.plans import acquisition, climate, profiles, reports
 from tests.compare import assert_same, duck
 
 SQL_CHECKS = [
     (mod, name[: -len("_SQL")].lower())
-    for mod in (climate, profiles, acquisition)
+    for mod in (climate, profiles, acquisition, reports)
     for name in dir(mod)
     if name.endswith("_SQL") and not name.startswith("_")
 ]
@@ -18,6 +18,7 @@ DATE_FREE = {
     "precipitation_trace_share", "drop_header_rows", "non_numeric_cell_profile", "numeric_cells",
     "duplicate_observation_rows", "station_directory", "wind_direction_distribution", "hourly_gap_fill",
     "listing_entries", "listing_page_health", "file_urls", "sample_files", "sky_cover_layers",
+    "storm_events", "monthly_climate_report",
 }
 
 
