@@ -15,7 +15,6 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 from isobar.functions.scalars import lat_key, lcd_timestamp, lon_key, to_number
 from isobar.operators.readings import drop_header_rows
 from isobar.operators.timeseries import epoch_seconds, time_buckets
+from isobar.operators.weather import timed_reports
 from isobar.schema import DRY_BULB
 
 
@@ -166,7 +166,7 @@ def reading_anomalies(obs: DataFrame, threshold: float = 3.5, min_readings: int
     )
 
 
-NOWCAST_INPUTS = ["precip_now", "wet_recent", "humidity", "pressure_change", "visibility", "wind_speed", "cover"]
+NOWCAST_INPUTS = ["precip_now", "wet_now", "wet_recent", "humidity", "pressure_change", "visibility", "wind_speed", "cover"]
 
 
 def nowcast_features(obs: DataFrame, lookback_hours: float = 6.0) -> DataFrame:
@@ -212,13 +212,49 @@ def nowcast_features(obs: DataFrame, lookback_hours: float = 6.0) -> DataFrame:
         .join(later, ["STATION", "_day"], "left")
         .select(
             "STATION", "DATE", "lat", "lon", "_t",
-            "precip_now", F.coalesce("wet_recent", F.lit(0.0)).alias("wet_recent"),
+            "precip_now", F.col("_wet").alias("wet_now"), F.coalesce("wet_recent", F.lit(0.0)).alias("wet_recent"),
             "humidity", "pressure_change", "visibility", "wind_speed", "cover",
             F.coalesce(F.col("_n._wet"), F.col("_later._wet")).alias("label"),
         )
     )
 
 
+def ranking_auc(scored: DataFrame, score: str, label: str = "label") -> DataFrame:
+    """The chance that a row labelled 1 scores above one labelled 0, ties counting half: one row, ``auc``.
+
+    Exact, and never sorts all rows in one task: equal scores are counted first, and only
+    the totals of 1,025 steps of the score (0 to 1) run through one window. Null scores
+    are left out; without rows of both labels the result is null.
+    """
+    counts = scored.where(F.col(score).isNotNull() & F.col(label).isNotNull()).groupBy(F.col(score).alias("_s")).agg(
+        F.sum(label).alias("_pos"), F.sum(1 - F.col(label)).alias("_neg")
+    ).withColumn("_step", F.floor(F.col("_s") * 1024))
+    before = (Window.unboundedPreceding, -1)
+    steps = counts.groupBy("_step").agg(F.sum("_neg").alias("_n"))
+    steps = steps.select("_step", F.coalesce(F.sum("_n").over(Window.partitionBy(F.lit(0)).orderBy("_step").rowsBetween(*before)), F.lit(0.0)).alias("_below"))
+    inside = F.coalesce(F.sum("_neg").over(Window.partitionBy("_step").orderBy("_s").rowsBetween(*before)), F.lit(0.0))
+    wins = F.col("_pos") * (F.col("_below") + F.col("_inside") + F.col("_neg") / 2)
+    return counts.withColumn("_inside", inside).join(F.broadcast(steps), "_step").agg(
+        (F.sum(wins) / F.nullif(F.sum("_pos") * F.sum("_neg"), F.lit(0.0))).alias("auc")
+    )
+
+
+def _score_nowcast(feats: DataFrame) -> DataFrame:
+    """Add ``probability`` and ``predicted`` from a logistic regression on the labelled rows not ``held_out``; null if there are none."""
+    feats = feats.fillna({"humidity": 0.0, "visibility": 10.0}).persist(StorageLevel.MEMORY_AND_DISK)
+    train = feats.where(F.col("label").isNotNull() & ~F.col("held_out"))
+    if train.isEmpty():
+        return feats.withColumns({"probability": F.lit(None).cast("double"), "predicted": F.lit(None).cast("double")})
+    model = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=NOWCAST_INPUTS, outputCol="raw"),
+            StandardScaler(inputCol="raw", outputCol="features"),
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=1e-3, probabilityCol="_p", predictionCol="predicted"),
+        ]
+    ).fit(train)
+    return model.transform(feats).withColumn("probability", vector_to_array("_p")[1])
+
+
 def precipitation_nowcast(obs: DataFrame, holdout_fraction: float = 0.2):
     """Logistic-regression nowcast of measurable precipitation in the next report.
 
@@ -226,37 +262,84 @@ def precipitation_nowcast(obs: DataFrame, holdout_fraction: float = 0.2):
     of the labelled reports for evaluation, so every station is represented
     on both sides. Returns ``(scored, metrics)``: ``STATION, DATE, lat, lon, probability,
     predicted, label, held_out`` and a one-row frame with held-out area under
-    the ROC curve, accuracy, the base rate and row counts.
+    the ROC curve, accuracy, the base rate and row counts, computed only if it is read.
     """
-    feats = nowcast_features(obs).dropna(subset=[c for c in NOWCAST_INPUTS if c not in ("humidity", "visibility")])
-    feats = feats.fillna({"humidity": 0.0, "visibility": 10.0})
-    feats = feats.withColumn("held_out", holdout(F.concat_ws("|", "STATION", "DATE"), holdout_fraction))
-    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
-    labelled = feats.where(F.col("label").isNotNull())
-    model = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=NOWCAST_INPUTS, outputCol="raw"),
-            StandardScaler(inputCol="raw", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=1e-3),
-        ]
-    ).fit(labelled.where(~F.col("held_out")))
-    scored = model.transform(feats).select(
-        "STATION", "DATE", "lat", "lon",
-        vector_to_array("probability")[1].alias("probability"),
-        F.col("prediction").alias("predicted"), "label", "held_out",
-    )
-    test = model.transform(labelled.where(F.col("held_out")))
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(test)
+    feats = nowcast_features(obs).withColumn("held_out", holdout(F.concat_ws("|", "STATION", "DATE"), holdout_fraction))
+    scored = _score_nowcast(feats).select("STATION", "DATE", "lat", "lon", "probability", "predicted", "label", "held_out")
+    test = scored.where("held_out AND label IS NOT NULL")
     stats = test.agg(
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+        F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("accuracy"),
         F.avg("label").alias("base_rate"),
         F.count(F.lit(1)).alias("held_out_rows"),
-    ).first()
-    metrics = obs.sparkSession.createDataFrame(
-        [(float(auc), float(stats["accuracy"]), float(stats["base_rate"]), int(stats["held_out_rows"]))],
-        "auc double, accuracy double, base_rate double, held_out_rows bigint",
     )
-    return scored, metrics
+    return scored, stats.withColumn("auc", ranking_auc(test, "probability").scalar())
+
+
+def one_report_each(obs: DataFrame) -> DataFrame:
+    """One hourly record per STATION and DATE: the greatest precipitation and the greatest text of each other cell."""
+    rain = F.col("HourlyPrecipitation")
+    others = ["LATITUDE", "LONGITUDE", "HourlyRelativeHumidity", "HourlyPressureChange", "HourlyVisibility", "HourlyWindSpeed", "HourlySkyConditions"]
+    return timed_reports(obs, "FM-15").groupBy("STATION", "DATE").agg(
+        F.lit("FM-15").alias("REPORT_TYPE"), F.max_by(rain, to_number(rain)).alias("HourlyPrecipitation"), *(F.max(c).alias(c) for c in others)
+    )
+
+
+def precipitation_nowcast_metrics(obs: DataFrame, since: str) -> DataFrame:
+    """Quality of the nowcast on the reports from the time ``since`` on, trained on all earlier ones.
+
+    One row: ``train`` and ``held_out`` count labelled reports; ``base_rate``, ``accuracy``
+    and ``auc`` are over those held out, and ``persistence_auc`` is that of expecting no
+    change. Figures without the rows they need are null.
+    """
+    feats = nowcast_features(one_report_each(obs)).withColumn("held_out", F.col("DATE") >= since)
+    scored = _score_nowcast(feats).where("label IS NOT NULL")
+    test = scored.where("held_out")
+    stats = scored.agg(
+        F.count_if(~F.col("held_out")).alias("train"), F.count_if("held_out").alias("held_out"),
+        F.avg(F.when(F.col("held_out"), F.col("label"))).alias("base_rate"),
+        F.avg(F.when(F.col("held_out"), (F.col("predicted") == F.col("label")).cast("double"))).alias("accuracy"),
+    )
+    return stats.withColumns({"auc": ranking_auc(test, "probability").scalar(), "persistence_auc": ranking_auc(test, "wet_now").scalar()})
+
+
+FORECAST_INPUTS = ["from_yesterday", "from_day_mean", "from_week_mean", "trend", "hour_sin", "hour_cos"]
+
+
+def day_ahead_forecast(obs: DataFrame, since: str) -> DataFrame:
+    """Forecast each station's dry-bulb temperature 24 hours ahead, for its readings from ``since`` on.
+
+    A linear model predicts the change from how far the reading lies from those of the
+    last day and week and from the hour. It learns from readings whose outcome was known
+    before ``since``; without any, no change is forecast. Several readings at one time
+    are averaged. Windows run over station and week, each with the week before it, so a
+    station's history is spread over many tasks. Returns ``STATION, DATE, current,
+    observed, forecast`` for readings with one exactly 24 hours later.
+    """
+    day, week = 86400, 7 * 86400
+    readings = timed_reports(obs, "FM-15").groupBy("STATION", "DATE").agg(F.avg(to_number("HourlyDryBulbTemperature")).alias("current"))
+    readings = readings.where("current IS NOT NULL").withColumn("_t", epoch_seconds(lcd_timestamp("DATE")))
+    order = Window.partitionBy("STATION", "_b").orderBy("_t")
+
+    def past(function, start: int, stop: int = 0) -> F.Column:
+        return function("current").over(order.rangeBetween(-start, -stop))
+
+    now, angle = F.col("current"), F.col("_t") % day * (2 * math.pi / day)
+    rows = time_buckets(readings, "_t", width=week, before=week, after=day).select(
+        "STATION", "DATE", "_t", "_halo", "current",
+        F.first("current").over(order.rangeBetween(day, day)).alias("observed"),
+        F.coalesce(now - past(F.avg, day, day), F.lit(0.0)).alias("from_yesterday"),
+        (now - past(F.avg, day - 1)).alias("from_day_mean"), (now - past(F.avg, week)).alias("from_week_mean"),
+        (past(F.avg, day - 1) - past(F.avg, week)).alias("trend"),
+        F.sin(angle).alias("hour_sin"), F.cos(angle).alias("hour_cos"),
+    ).where("NOT _halo AND observed IS NOT NULL").persist(StorageLevel.MEMORY_AND_DISK)
+    cut = epoch_seconds(lcd_timestamp(F.lit(since)))
+    train = rows.where(F.col("_t") + day < cut).withColumn("change", F.col("observed") - now)
+    wanted = rows.where(F.col("_t") >= cut)
+    if train.isEmpty():
+        return wanted.select("STATION", "DATE", "current", "observed", now.alias("forecast"))
+    assembler = VectorAssembler(inputCols=FORECAST_INPUTS, outputCol="features")
+    model = LinearRegression(featuresCol="features", labelCol="change", regParam=1e-3, predictionCol="expected").fit(assembler.transform(train))
+    return model.transform(assembler.transform(wanted)).select("STATION", "DATE", "current", "observed", (now + F.col("expected")).alias("forecast"))
 
 
 def climate_clusters(profiles: DataFrame, k: int = 4, seed: int = 1) -> DataFrame:

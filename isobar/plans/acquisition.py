@@ -125,10 +125,10 @@ def fetch_year_archive(
     downloads.where(F.col("error").isNotNull()).select("url", "error").write.mode("overwrite").json(
         f"{out}/failed_downloads"
     )
+    names = draws.select("url", "name", "file_url").distinct()
     files = (
-        draws.join(downloads.where(F.col("error").isNull()).withColumnRenamed("url", "file_url"), "file_url")
+        names.join(downloads.where(F.col("error").isNull()).withColumnRenamed("url", "file_url"), "file_url")
         .select(archive_name(F.col("url")).alias("archive"), "name", "content")
-        .distinct()
     )
     written = arc.write_archives(arc.pack_archives(files), f"{out}/archives")
     written.write.mode("overwrite").json(f"{out}/archives_written")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobar.functions.scalars import canonical_timestamp, month_key
+from isobar.functions.scalars import canonical_timestamp, lat_key, lon_key, month_key, to_number
 from isobar.operators import aggregates as agg
 from isobar.operators import geo
 from isobar.operators import readings as rd
@@ -20,6 +20,7 @@ from isobar.operators.timeseries import epoch_seconds
 from isobar.schema import DEFAULT_REQUEST, DRY_BULB
 from isobar.session import fresh_output_dir, path_exists
 from isobar.sources import archives as arc
+from isobar.sources import listings as ls
 from isobar.sources import results as res
 from isobar.sources.records import parse_records
 from isobar.sources.tables import observations, read_table
@@ -48,13 +49,19 @@ def archive_records(lines: DataFrame) -> DataFrame:
     return parse_records(lines, line="line", keep=["archive", "entry", "member", "line_no"])
 
 
-def land_archive_records(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
-    """Parse unpacked lines once and land the records as parquet in ``out/records``.
+SERIES_FIELDS = ("DATE", "LATITUDE", "LONGITUDE", DRY_BULB)
+"""What the series and map jobs read of each record."""
+
+
+def land_archive_records(spark: SparkSession, lines: DataFrame, out: str, fields: tuple[str, ...] = SERIES_FIELDS) -> DataFrame:
+    """Parse unpacked lines once and land ``fields`` of the records as parquet in ``out/records``.
 
     Later filters and aggregates then read plain columns; over the unparsed
-    lines every reference to a field would re-run the CSV parser.
+    lines every reference to a field would re-run the CSV parser. Archive, entry,
+    member and line number say where each record came from.
     """
-    archive_records(lines).write.mode("overwrite").parquet(f"{out}/records")
+    records = archive_records(lines).select("archive", "entry", "member", "line_no", *fields)
+    records.write.mode("overwrite").parquet(f"{out}/records")
     return spark.read.parquet(f"{out}/records")
 
 
@@ -190,6 +197,52 @@ def archive_to_heatmap_run(spark: SparkSession, tables_dir: str, out: str | None
     return heatmap_from_series(spark, f"{out}/monthly_series", out)
 
 
+def heatmap_backfill(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The heat map of every archive ever landed, each from that archive's records alone.
+
+    A member name stored twice keeps its last entry, as extraction would. Unreadable
+    archives are reported in ``out/unreadable``, records with a broken DATE in
+    ``out/bad_dates``. Layers are written to ``out/layers``, one folder per archive, so
+    a later archive adds a folder and changes none.
+    """
+    out = out or fresh_output_dir(spark, "heatmap_backfill")
+    archives = read_table(spark, tables_dir, "archives")
+    lines, _ = land_archive_lines(spark, archives, out)
+    last = arc.unpacked_members(spark.read.parquet(f"{out}/unpacked")).groupBy("archive", "member").agg(F.max("entry").alias("entry"))
+    records = land_archive_records(spark, lines.join(last, ["archive", "member", "entry"], "left_semi"), out)
+    valid, bad = rd.split_bad_dates(rd.drop_header_rows(records))
+    bad.write.mode("overwrite").json(f"{out}/bad_dates")
+    monthly = valid.groupBy("archive", month_key("DATE").alias("month"), lat_key().alias("lat"), lon_key().alias("lon")).agg(F.avg(to_number(DRY_BULB)).alias("mean"))
+    points = monthly.groupBy("archive", "lat", "lon").agg(F.avg("mean").alias("value")).where("value IS NOT NULL")
+    scale = points.groupBy("archive").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    landed = archives.select("archive", F.col("landed_at").cast("timestamp_ntz").alias("landed_at"))
+    span = F.col("hi") - F.col("lo")
+    layers = geo.geo_points(points.join(scale.join(landed, "archive"), "archive")).select(
+        "archive", "landed_at", F.lit(DRY_BULB).alias("field"), "lat", "lon", "x", "y", "value", "lo", "hi",
+        F.when(span == 0, F.lit(0.0)).otherwise((F.col("value") - F.col("lo")) / span).alias("intensity"),
+    )
+    layers.write.mode("overwrite").partitionBy("archive").parquet(f"{out}/layers")
+    return spark.read.schema(layers.schema).parquet(f"{out}/layers").select(*layers.columns)
+
+
+def file_delivery_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station files that the listings offer against those that archives delivered.
+
+    A file is ``missing`` if listed but never delivered, ``unlisted`` if delivered but not
+    listed, ``stale`` if the listing shows a later change than the last delivery, else ``current``.
+    """
+    listed = ls.listed_files(read_table(spark, tables_dir, "listing_pages")).groupBy("name").agg(F.max("modified").alias("modified"), F.lit(True).alias("_listed"))
+    archives = read_table(spark, tables_dir, "archives")
+    members = arc.archive_member_inventory(archives).where("readable AND is_csv").select("archive", F.col("member").alias("name")).distinct()
+    landed = archives.select("archive", F.col("landed_at").cast("timestamp_ntz").alias("landed_at"))
+    delivered = members.join(landed, "archive").groupBy("name").agg(F.max("landed_at").alias("last_landed"), F.count(F.lit(1)).alias("_n"))
+    status = (
+        F.when(F.col("_n").isNull(), "missing").when(F.col("_listed").isNull(), "unlisted")
+        .when(F.col("modified") > F.col("last_landed"), "stale").otherwise("current")
+    )
+    return listed.join(delivered, "name", "full").select("name", "modified", "last_landed", F.coalesce("_n", F.lit(0)).cast("bigint").alias("deliveries"), status.alias("status"))
+
+
 def results_round_trip(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Monthly series from the observation table written as JSON Lines and read back."""
     out = out or fresh_output_dir(spark, "results_round_trip")

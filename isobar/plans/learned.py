@@ -13,7 +13,7 @@ from isobar.operators import codes, geo, models
 from isobar.operators import readings as rd
 from isobar.plans import climate
 from isobar.schema import DRY_BULB
-from isobar.sources.tables import observations
+from isobar.sources.tables import observations, read_table
 
 
 def remark_decoding(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,9 +41,18 @@ def precipitation_nowcast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.precipitation_nowcast(observations(spark, tables_dir))[0]
 
 
+HELD_OUT_SINCE = "2023-11-01T00:00:00"
+"""Reports from here on test the models over the hourly runs; earlier ones train them."""
+
+
 def precipitation_nowcast_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out AUC, accuracy and base rate of the nowcast."""
-    return models.precipitation_nowcast(observations(spark, tables_dir))[1]
+    """Held-out AUC, accuracy and base rate of the nowcast, beside the AUC of expecting no change."""
+    return models.precipitation_nowcast_metrics(read_table(spark, tables_dir, "hourly_runs"), HELD_OUT_SINCE)
+
+
+def day_ahead_temperature_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperatures forecast 24 hours ahead for the stations that report every hour."""
+    return models.day_ahead_forecast(read_table(spark, tables_dir, "hourly_runs"), HELD_OUT_SINCE)
 
 
 def station_climate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

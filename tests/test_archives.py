@@ -90,3 +90,10 @@ def test_upsert_in_steps_equals_upsert_at_once(spark, scratch):
     once = upsert_station_files(spark, steps[0].unionByName(steps[1]).unionByName(steps[2]), f"{scratch}/once", buckets=1)
     assert sorted(got.collect()) == sorted(once.collect())
     assert {r["member"] for r in got.collect()} == {"s.csv", "u.csv"}
+
+
+def test_large_archives_are_split(spark):
+    files = spark.createDataFrame([("a.b.zip", f"{k % 30}.csv", bytes(100)) for k in range(60)] + [("c.zip", "x", b""), ("c.zip", "y", None)], "archive string, name string, content binary")
+    out = arc.split_large_archives(files, 2000).collect()
+    assert {r["archive"] for r in out} == {"a.b.zip", "a.b-1.zip", "a.b-2.zip", "c.zip"} and len(out) == 62
+    assert len({(r["archive"], r["name"]) for r in out}) == 32

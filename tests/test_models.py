@@ -163,3 +163,16 @@ def test_gap_fill_across_bucket_boundaries(spark):
     assert got["2023-01-03T23:59:00"] == (None, pytest.approx(5 + 2 / 3))  # 1 of 3 minutes from 5 to 7
     assert got["2023-01-02T02:00:00"] == (20.0, 20.0)
     assert len(got) == 8
+
+
+def test_screening_of_a_dense_network(spark):
+    """A thousand stations in one place: the work stays small, and only the odd one goes."""
+    rows = [("2023-01", f"{10 + k * 1e-4:.4f}", "179.99" if k % 2 else "-179.99", 200.0 if k == 7 else 50.0 + k % 10) for k in range(1000)]
+    df = spark.createDataFrame([*rows, ("2023-01", "", "x", 5.0), ("2023-01", "80", "0", None)], "month string, lat string, lon string, t double")
+    out = {(r["lat"], r["lon"]): r for r in spatial_outlier_screening(df, "t", 200.0).collect()}
+    assert len(out) == 1001
+    assert [k for k, r in out.items() if r["dropped_in_round"]] == [(rows[7][1], rows[7][2])]
+    others = sorted(v for k, (*_, v) in enumerate(rows) if k not in (0, 7))
+    first = out[rows[0][1], rows[0][2]]
+    assert (first["neighbours"], first["neighbour_median"]) == (998, others[997 // 2])
+    assert out["", "x"]["neighbours"] == 0
