@@ -102,10 +102,10 @@ def mix_documents(docs: DataFrame, **settings) -> DataFrame:
     get the most copies planned for one of them.
     """
     plan = plan_mix(docs, **settings).filter("copies > 0")
-    plan = plan.groupBy(F.col("doc_id").alias("mix_doc"), F.col("source").alias("mix_source"), F.col("size").alias("mix_size")).agg(F.max("copies").alias("mix_copies"))
-    d = docs.alias("d")
-    on = F.col("d.doc_id").eqNullSafe(F.col("mix_doc")) & F.col("d.source").eqNullSafe(F.col("mix_source")) & (word_size(F.col("d.text")) == F.col("mix_size"))
-    return d.join(plan, on).withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select("d.*")
+    plan = plan.groupBy("doc_id", "source", "size").agg(F.max("copies").alias("copies"))
+    plan = plan.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).alias("plan")
+    same = [F.col(f"docs.{c}").eqNullSafe(F.col(f"plan.{c}")) for c in ("doc_id", "source")]
+    return docs.alias("docs").join(plan, same[0] & same[1] & (word_size(F.col("docs.text")) == F.col("plan.size"))).select("docs.*")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -234,8 +234,8 @@ def one_of_each(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     Rows without a ``doc_id`` stay, and rows that agree in it stay or go together.
     """
     gone = near_duplicates(docs, threshold).filter("doc_id <> class_id").select(F.col("doc_id").alias("near_duplicate"))
-    gone = materialize(gone.distinct(), "similar-gone")
-    return docs.join(gone, docs["doc_id"] == F.col("near_duplicate"), "left_anti")
+    gone = materialize(gone.distinct(), "similar-gone").alias("gone")
+    return docs.alias("docs").join(gone, F.col("docs.doc_id") == F.col("gone.near_duplicate"), "left_anti")
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

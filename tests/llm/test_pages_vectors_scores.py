@@ -54,3 +54,11 @@ def test_held_out_texts_score_by_domain(spark):
     scores = {r.doc_id: r.difference for r in cross_entropy_difference(docs, docs.filter("doc_id % 2 = 1 and doc_id < 100")).collect()}
     assert scores[500] is None and scores[501] is None
     assert max(scores[k] for k in range(101, 200, 2)) < min(scores[k] for k in range(100, 200, 2))
+
+
+def test_empty_tables(spark):
+    vectors = whole_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"))
+    assert largest_products(vectors, vectors).count() == 0
+    assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert cross_entropy_difference(docs, docs).count() == 0

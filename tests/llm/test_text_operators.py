@@ -6,9 +6,13 @@ import hashlib
 import os
 import random
 import re
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from isobar.llm import id_coder, mixing, pieces, quality, repeats, sharding, similar, token_files
 
@@ -165,3 +169,51 @@ def test_empty_tables(empty):
     assert similar.near_duplicates(empty).count() == 0
     assert repeats.without_repeats(empty).count() == 0
     assert pieces.encode_pieces(empty).count() == 0
+
+
+def test_stages_keep_all_columns(spark, docs, rows):
+    """Columns named as the operators name their own stay as they are."""
+    names = ("id", "near_duplicate", "copies", "copy", "cell", "kept", "kept_0", "quality_text", "repeats_text", "band", "spans")
+    wide = docs.select("*", *(F.concat(F.lit(f"{n} "), F.col("doc_id").cast("string")).alias(n) for n in names))
+    for stage in (quality.keep_good, similar.one_of_each, repeats.without_repeats, mixing.mix_documents):
+        out = stage(wide)
+        assert out.columns == wide.columns and [f.dataType for f in out.schema] == [f.dataType for f in wide.schema]
+        found = out.collect()
+        assert found and all(r[n] == f"{n} {r.doc_id}" for r in found for n in names)
+        if stage is not repeats.without_repeats:
+            texts = {i: t for i, t, *_ in rows}
+            assert all(r.text == texts[r.doc_id] for r in found)
+
+
+def test_mix_repeats_documents_as_planned(docs):
+    planned = {}
+    for r in mixing.plan_mix(docs).collect():
+        planned.setdefault(r.doc_id, []).append(r.copies)
+    taken = Counter(r.doc_id for r in mixing.mix_documents(docs).select("doc_id").collect())
+    assert {i: len(c) * max(c) for i, c in planned.items() if max(c)} == dict(taken)
+
+
+def test_pieces_decode_to_the_text(docs, rows):
+    got = pieces.encode_pieces(docs).collect()
+    assert len(got) == len(rows) and all(r.round_trip and r.n_pieces == len(r.pieces) for r in got)
+    assert all(r.n_pieces == 0 for r in got if r.doc_id in (0, 1))
+
+
+def test_token_files_give_back_all_ids(spark, docs, rows, empty, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as source:
+        content = source.read()
+    encoder = Tokenizer.from_str(content)
+    extra = spark.createDataFrame([(None, "no number", None, None, None, None)], SCHEMA)
+    for k, table in enumerate((docs.unionByName(extra), empty)):
+        folder = str(tmp_path / str(k))
+        got = token_files.read_token_files(token_files.write_token_files(table, content, folder), folder).collect()
+        got.sort(key=lambda r: r.start)
+        start = 0
+        assert len(got) == (0 if k else len(rows) + 1)
+        texts = {None: "no number"} | {i: t or "" for i, t, *_ in rows}
+        assert [r.doc_id for r in got] == sorted((r.doc_id for r in got), key=lambda i: -1 if i is None else i)
+        for r in got:
+            ids = [*encoder.encode(texts[r.doc_id], add_special_tokens=False).ids, 0]
+            assert (r.ids, r.start, r.n_tokens, r.ids_crc32) == (ids, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+            start += len(ids)
