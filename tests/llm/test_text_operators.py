@@ -106,6 +106,26 @@ def test_quality_counts(docs, rows):
         assert r.base_failed == (r.n_words < 50 or 2 * r.n_repeat_words > r.n_words)
 
 
+def prose(rng: random.Random, letters: str, n: int) -> str:
+    """Invented text whose words come from a vocabulary of their own for each set of letters."""
+    source = random.Random(letters)
+    known = ["".join(source.choices(letters, k=source.randint(2, 8))) for _ in range(300)]
+    return " ".join(rng.choices(known, k=n))
+
+
+def test_copies_do_not_move_quality_bands(spark):
+    rng = random.Random(8)
+    texts = [(k, prose(rng, "abcdefghij", 200), "de") for k in range(40)] + [(40, prose(rng, "klmno", 200), "fr"), (41, prose(rng, "klmno", 230), "fr")]
+    schema = "doc_id long, text string, lang string"
+    once = {r.doc_id: r for r in quality.judge_documents(spark.createDataFrame(texts, schema)).collect()}
+    copied = quality.judge_documents(spark.createDataFrame(texts + [(100 + k, *texts[0][1:]) for k in range(80)], schema)).collect()
+    assert len(copied) == len(texts) + 80
+    for r in copied:
+        same = once[r.doc_id if r.doc_id < 100 else 0]
+        assert (r.low, r.high, r.bits_per_byte) == pytest.approx((same.low, same.high, same.bits_per_byte)) and r.kept == same.kept
+    assert sum(r.kept for r in once.values() if r.doc_id < 40) >= 38 and once[40].kept and once[41].kept
+
+
 def test_similar_documents(docs, rows):
     sets = {i: frozenset(tuple(split(t)[k : k + 5]) for k in range(max(len(split(t)) - 4, 1))) if split(t) else frozenset() for i, t, *_ in rows}
     texts = {i: t or "" for i, t, *_ in rows}
