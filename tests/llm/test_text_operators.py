@@ -126,6 +126,20 @@ def test_copies_do_not_move_quality_bands(spark):
     assert sum(r.kept for r in once.values() if r.doc_id < 40) >= 38 and once[40].kept and once[41].kept
 
 
+def test_languages_of_odd_tags(spark):
+    """One language dominates; the others have regional tags, or none that names a language."""
+    rng = random.Random(9)
+    tags = [("abcdefghij", t) for t in ["en", "en-US", "EN_gb", None] * 30] + [("klmnopq", t) for t in ("pt-BR", "pt", "PT-pt", None, "und", "?") * 3]
+    rows = [(k, prose(rng, letters, 200), tag) for k, (letters, tag) in enumerate(tags)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = quality.judge_documents(table).collect()
+    bands = {letters: {(r.low, r.high) for r in got if tags[r.doc_id][0] == letters} for letters, _ in tags}
+    assert len(got) == len(rows) and all(len(b) == 1 for b in bands.values()) and len(set.union(*bands.values())) == 2
+    assert sum(r.kept for r in got if r.doc_id >= 120) >= 17
+    untagged = quality.judge_documents(table.withColumn("lang", F.lit(None).cast("string"))).collect()
+    assert len(untagged) == len(rows) and all(r.bits_per_byte > 0 for r in untagged)
+
+
 def test_similar_documents(docs, rows):
     sets = {i: frozenset(tuple(split(t)[k : k + 5]) for k in range(max(len(split(t)) - 4, 1))) if split(t) else frozenset() for i, t, *_ in rows}
     texts = {i: t or "" for i, t, *_ in rows}
