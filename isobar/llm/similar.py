@@ -229,13 +229,22 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` without those that a smaller ``doc_id`` of their near-duplicate class makes needless.
+    """Exactly one row of ``docs`` for each near-duplicate class: the one with the smallest ``doc_id``.
 
-    Rows without a ``doc_id`` stay, and rows that agree in it stay or go together.
+    Rows are told apart by a number of their own, so repeated rows, copies without a
+    ``doc_id`` and different texts under one ``doc_id`` are each judged by their text.
+    The number also decides among equal ids; rows without an id come last.
     """
-    gone = near_duplicates(docs, threshold).filter("doc_id <> class_id").select(F.col("doc_id").alias("near_duplicate"))
-    gone = materialize(gone.distinct(), "similar-gone").alias("gone")
-    return docs.alias("docs").join(gone, F.col("docs.doc_id") == F.col("gone.near_duplicate"), "left_anti")
+    plain = [f"kept_{k}" for k in range(len(docs.columns))]
+    rows = docs.select(*(F.col(c).alias(k) for c, k in zip(docs.columns, plain)), F.monotonically_increasing_id().alias("number"))
+    rows = materialize(rows, "similar-rows")
+    doc_id, text = (F.col(plain[docs.columns.index(c)]) for c in ("doc_id", "text"))
+    classes = near_duplicates(rows.select(F.col("number").alias("doc_id"), text.alias("text")), threshold).select(F.col("doc_id").alias("number"), "class_id")
+    place = F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), "number")
+    members = materialize(classes.join(rows.select("number", place.alias("place")), "number"), "similar-places")
+    firsts = members.groupBy("class_id").agg(F.min("place").alias("first")).select("first.number")
+    gone = materialize(members.join(firsts, "number", "left_anti").select("number"), "similar-gone")
+    return rows.join(gone, "number", "left_anti").select(*(F.col(k).alias(c) for c, k in zip(docs.columns, plain)))
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -149,6 +149,14 @@ def test_similar_documents(docs, rows):
         assert r.class_id <= r.doc_id
 
 
+def test_one_row_of_each_class_stays(spark):
+    rng = random.Random(12)
+    a, b, c, d = (words(rng, 150) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, b), (None, b), (3, c), (3, d), (4, c), (None, d)]
+    left = similar.one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(map(tuple, left), key=repr) == sorted([(1, a), (None, b), (3, c), (3, d)], key=repr)
+
+
 def test_repeats_against_all_positions(docs, rows):
     length, places = 60, {}
     texts = [(i, (t or "").encode()) for i, t, *_ in rows]
