@@ -13,6 +13,9 @@ from isobar.llm.repeats import without_repeats
 from isobar.llm.similar import one_of_each
 from isobar.sources.tables import read_table
 
+PASSAGE_WORDS = 51
+"""Passages of over 50 words must not repeat. Long ones with fewer, as in scripts without spaces, are found by their bytes."""
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
@@ -25,8 +28,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that still occur more than once."""
-    cut = without_repeats(docs)
+    """Cut passages of over 50 words, or of 400 bytes or more, that still occur more than once."""
+    cut = without_repeats(docs, words=PASSAGE_WORDS)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -6,7 +6,8 @@ its rank is unique. Two things keep it within the size of the input. The first r
 ranks only anchors: of each run of neighbouring strings the one with the least hash, a
 choice that depends on the text alone, so equal passages have equal anchors. The later
 rounds rank blocks of neighbouring positions at once and single positions only where a
-block is repeated in part.
+block is repeated in part. Positions are those of bytes or of words; a word then stands
+in the string as its hash.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.llm.common import key_filter, materialize, may_hold, passes, slices
-from isobar.llm.text import Hasher, text_bytes
+from isobar.llm.text import Hasher, text_bytes, word_spans
 from isobar.sources.tables import read_table
 
 LENGTH = 400
@@ -28,6 +29,15 @@ BLOCKS = (64, 8, 1)
 _AT = np.uint64((1 << 31) - 1)
 
 
+def units(texts: pa.Array, words: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes or word hashes of all texts end to end, where each text starts among them, the byte where each of them starts, and where each text does."""
+    data, offsets = text_bytes(texts)
+    if not words:
+        return data, offsets, np.empty(0, np.int64), offsets
+    starts, ends, first = word_spans(data, offsets)
+    return Hasher(data)(starts, ends), first, np.append(starts, len(data)), offsets
+
+
 def window(length: int) -> int:
     """Over how many neighbouring strings of ``length`` bytes an anchor is chosen: a power of two, up to a third of the length."""
     return max(1 << (length // 3).bit_length() - 1, 1)
@@ -39,7 +49,7 @@ def block_sizes(length: int) -> tuple[int, ...]:
 
 
 class Passages:
-    """The strings of ``length`` bytes in a buffer of texts, by anchor, block and position."""
+    """The strings of ``length`` bytes or words in a buffer of texts, by anchor, block and position."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, length: int):
         self.hasher, self.length = Hasher(data), length
@@ -91,12 +101,12 @@ def _counted(*keys: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     return [k[new] for k in ordered], np.diff(np.append(np.flatnonzero(new), len(order)))
 
 
-def _ranker(length: int, anchors: np.ndarray | None = None, partly: tuple[np.ndarray, ...] = ()) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _ranker(length: int, words: bool, anchors: np.ndarray | None = None, partly: tuple[np.ndarray, ...] = ()) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Ranks and counts of anchors; given their filter, of the largest blocks; then of the next smaller ones in blocks repeated in part."""
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
-            found = Passages(*text_bytes(batch["text"]), length)
+            found = Passages(*units(batch["text"], words)[:2], length)
             ranks = found.anchors()
             if anchors is None:
                 keys, n = _counted(ranks)
@@ -110,18 +120,21 @@ def _ranker(length: int, anchors: np.ndarray | None = None, partly: tuple[np.nda
     return rank
 
 
-def _finder(length: int, anchors: np.ndarray, partly: tuple[np.ndarray, ...], known: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _finder(length: int, words: bool, anchors: np.ndarray, partly: tuple[np.ndarray, ...], known: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
-            data, offsets = text_bytes(batch["text"])
-            found = Passages(data, offsets, length)
+            data, first, places, offsets = units(batch["text"], words)
+            found = Passages(data, first, length)
             found.keep(passes(anchors, found.anchors()))
             for k, size in enumerate(block_sizes(length)):
                 starts, ranks, cover = found.blocks(size)
                 maybe = passes(known, ranks) & (cover != 0)
-                at, text = starts[maybe], np.searchsorted(offsets, starts[maybe], "right") - 1
-                at = (at - offsets[text]).astype(np.int32)
-                yield pa.record_batch([batch["id"].take(pa.array(text)), pa.array(ranks[maybe].view(np.int64)), pa.array(at), pa.array(at + np.int32(size - 1 + length))], names=["id", "rank", "start", "stop"])
+                at, text = starts[maybe], np.searchsorted(first, starts[maybe], "right") - 1
+                end = at + size - 1 + length
+                if words:
+                    at, end = np.where(at == first[text], offsets[text], places[at]), np.where(end == first[text + 1], offsets[text + 1], places[end])
+                at, end = ((x - offsets[text]).astype(np.int32) for x in (at, end))
+                yield pa.record_batch([batch["id"].take(pa.array(text)), pa.array(ranks[maybe].view(np.int64)), pa.array(at), pa.array(end)], names=["id", "rank", "start", "stop"])
                 if k < len(partly):
                     found.keep(passes(partly[k], ranks))
 
@@ -139,15 +152,17 @@ def merge(spans: list[dict]) -> list[tuple[int, int]]:
     return out
 
 
-def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Spans of all texts covered by strings of ``length`` bytes that also start elsewhere.
+def repeated_spans(texts: DataFrame, length: int = LENGTH, words: bool = False) -> DataFrame:
+    """Spans of all texts, in bytes, covered by strings of ``length`` bytes that also start elsewhere.
 
+    With ``words``, ``length`` counts words, whatever white space parts them; a span then
+    takes the white space after it along, and at the start of a text that before it.
     ``texts`` has ``text`` and its 64-bit hash ``id``. Equal texts have equal spans, so the
     result has one row per different text with any: ``id`` and ``spans``, which may overlap.
     """
 
     def ranks(schema: str, *filters) -> DataFrame:
-        return texts.select("text").mapInArrow(_ranker(length, *filters), schema)
+        return texts.select("text").mapInArrow(_ranker(length, words, *filters), schema)
 
     once = ranks("rank long, n long").groupBy("rank").agg(F.sum("n").alias("n")).filter("n > 1").select("rank")
     anchors = key_filter(materialize(once, "repeats-anchors"))
@@ -159,7 +174,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         known = whole if known is None else known.unionByName(whole)
         if size > 1:
             partly += (key_filter(blocks.filter("not whole").select("rank")),)
-    found = texts.select("id", "text").mapInArrow(_finder(length, anchors, partly, key_filter(known)), "id long, rank long, start int, stop int")
+    found = texts.select("id", "text").mapInArrow(_finder(length, words, anchors, partly, key_filter(known)), "id long, rank long, start int, stop int")
     found = materialize(found, "repeats-found").join(known, "rank")
     return materialize(found.groupBy("id").agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "repeats-spans")
 
@@ -179,18 +194,23 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([*(batch[c] for c in others), pa.array(text, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], names=[*others, "kept", "n_removed", "n_spans"])
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
     """Every row of ``docs`` with the bytes that remain of its text.
 
     A byte goes if a string of ``length`` bytes that covers it also starts anywhere else,
     in the same text or another; what counts is the input, so no copy of a passage
-    stays. Texts are UTF-8 bytes, null counts as empty, and shorter texts stay whole.
+    stays. Given ``words``, runs of so many words go by the same rule, however short they
+    are. Texts are UTF-8 bytes, null counts as empty, and shorter texts stay whole.
     Returns the columns of ``docs`` as ``kept_0``, ``kept_1`` and so on (the text
     left out), then ``kept`` (binary), ``n_removed`` and ``n_spans``. Only texts with a
     repeated passage are shuffled.
     """
     key = F.xxhash64(F.coalesce("text", F.lit("")))
-    spans = repeated_spans(docs.select(key.alias("id"), "text"), length)
+    texts = docs.select(key.alias("id"), "text")
+    spans = repeated_spans(texts, length)
+    if words:
+        both = spans.unionByName(repeated_spans(texts, words, words=True))
+        spans = materialize(both.groupBy("id").agg(F.flatten(F.collect_list("spans")).alias("spans")), "repeats-both")
     has_spans = may_hold(key_filter(spans.select("id")))
     columns = [c for c in docs.columns if c != "text"]
     plain = [f"kept_{k}" for k in range(len(columns))]
@@ -202,13 +222,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return free.unionByName(hit.mapInArrow(_cut, schema))
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
     """The rows of ``docs`` with repeated passages cut from ``text``; texts with nothing left go.
 
     Where a cut falls inside a character, its remaining bytes read as U+FFFD. Null and
     empty texts stay, as empty ones.
     """
-    cut = remove_repeats(docs, length).filter("n_removed = 0 or octet_length(kept) > 0")
+    cut = remove_repeats(docs, length, words).filter("n_removed = 0 or octet_length(kept) > 0")
     names = [c for c in docs.columns if c != "text"]
     text = F.make_valid_utf8(F.col("kept").cast("string"))
     return cut.select(*(F.col(f"kept_{names.index(c)}").alias(c) if c != "text" else text.alias("text") for c in docs.columns))

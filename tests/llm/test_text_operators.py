@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from isobar.llm import id_coder, mixing, pieces, quality, repeats, sharding, similar, token_files
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string"
@@ -157,6 +158,20 @@ def test_one_row_of_each_class_stays(spark):
     assert sorted(map(tuple, left), key=repr) == sorted([(1, a), (None, b), (3, c), (3, d)], key=repr)
 
 
+def test_repeated_runs_of_words(spark):
+    """Passages of over 50 short words go, whatever parts the words; of 50 words they stay."""
+    rng = random.Random(13)
+    run, short = ([f"{x}{k}" for k in range(n)] for x, n in (("a", 53), ("b", 50)))
+    one, two, three = (words(rng, 40) for _ in range(3))
+    texts = [f"{one} {' '.join(run)} {two}", "\n".join(run) + "  " + three, f"{two[::-1]} {' '.join(short)}", f"{' '.join(short)} {one[::-1]}", " " + " ".join(run[:52]) + "\n", None]
+    assert len(" ".join(run)) < repeats.LENGTH
+    table = spark.createDataFrame([(k, t, 0) for k, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.cut_repeated_passages(spark, table, "").collect()}
+    want = {0: f"{one} {two}", 1: three, 2: texts[2], 3: texts[3], 5: ""}
+    assert {k: t for k, (t, _) in got.items()} == want
+    assert all(n == len(t) for t, n in got.values())
+
+
 def test_repeats_against_all_positions(docs, rows):
     length, places = 60, {}
     texts = [(i, (t or "").encode()) for i, t, *_ in rows]
