@@ -179,26 +179,40 @@ class _Page:
 
 
 def _table(element: Element) -> list[str]:
-    """The rows of a table, cells side by side in columns as wide as their widest line."""
+    """The rows of a table, cells side by side in columns as wide as their widest line.
+
+    Rows and cells count through elements that wrap them. All else that is visible in the
+    table or a row comes before them, as browsers place it.
+    """
     rows, lines = [], []
 
-    def collect(node: Element) -> None:
+    def holds(node: Element, names: tuple[str, ...]) -> bool:
+        return any(isinstance(c, Element) and (c.name in names or c.name != "table" and holds(c, names)) for c in node.children)
+
+    def collect(node: Element, row: list[list[str]] | None, loose: Element) -> None:
         for child in node.children:
-            if isinstance(child, str) or not visible(child):
+            if isinstance(child, str):
+                loose.children.append(child)
+            elif not visible(child) or child.name in ("colgroup", "col"):
                 continue
-            if child.name == "tr":
-                cells = [c for c in child.children if isinstance(c, Element) and c.name in ("td", "th") and visible(c)]
-                row: list[list[str]] = []
-                for c in cells:
-                    span = c.attributes.get("colspan", "1")
-                    row += [render(c), *[[]] * (min(int(span), 1000) - 1 if span.isdecimal() and int(span) else 0)]
-                rows.append(row)
-            elif child.name in ("thead", "tbody", "tfoot"):
-                collect(child)
-            elif child.name not in ("colgroup", "col"):
+            elif child.name == "caption":
                 lines.extend(render(child))
-
-    collect(element)
+            elif child.name in ("td", "th"):
+                if row is None:
+                    rows.append(row := [])
+                span = child.attributes.get("colspan", "1")
+                row += [render(child), *[[]] * (min(int(span), 1000) - 1 if span.isdecimal() and int(span) else 0)]
+            elif child.name == "tr":
+                rows.append([])
+                collect(child, rows[-1], loose)
+            elif child.name in ("thead", "tbody", "tfoot") or child.name != "table" and holds(child, ("tr", "td", "th")):
+                collect(child, row, loose)
+            else:
+                loose.children.append(child)
+
+    loose = Element("div")
+    collect(element, None, loose)
+    lines[:0] = render(loose)
     widths = [0] * max(map(len, rows), default=0)
     for row in rows:
         for k, cell in enumerate(row):

@@ -22,10 +22,17 @@ def test_layout():
 
 def test_broken_pages():
     deep = "<div>" * 5000 + "deep" + "<ul><li>" * 300 + "x"
-    assert [page_text(h) for h in ("", "a<b", "<!-- x", "</p>x", "<table>x<tr><td>z")] == ["", "a<b", "", "x", "z"]
+    assert [page_text(h) for h in ("", "a<b", "<!-- x", "</p>x", "<table>x<tr><td>z")] == ["", "a<b", "", "x", "x\nz"]
     assert "deep" in page_text(deep) and "x" in page_text(deep)
 
 
+def test_tables_lose_no_text():
+    assert page_text("<table><tr><form><td>a<td>b</form></tr></table>") == "a  b"
+    assert page_text("<table>one <tr>two<td>a</td><b> three</b></tr><form><tr><td>b</table>") == "one two three\na\nb"
+    assert page_text("<table><caption>c</caption><tr><td>a<td><table><tr><td>x</table></table>") == "c\na  x"
+    assert page_text("<table><tr><td>a</td><span hidden>no</span></tr></table>") == "a"
+
+
 def test_pages_keep_nulls(spark):
     pages = spark.createDataFrame([(1, None, None), (None, "u", "<p>a"), (1, None, None)], "page_id long, url string, html string")
     assert sorted(map(repr, extract_text(pages).collect())) == sorted(["Row(page_id=1, url=None, text=None)"] * 2 + ["Row(page_id=None, url='u', text='a')"])
