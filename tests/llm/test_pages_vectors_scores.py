@@ -33,6 +33,11 @@ def test_tables_lose_no_text():
     assert page_text("<table><tr><td>a</td><span hidden>no</span></tr></table>") == "a"
 
 
+def test_stray_quotes_in_tags():
+    pages = ("<p title=it's>one don't two</p>", '<a href="x"">q</a> "z" >', "<p title = 'a>b' x=\"c>d\">t</p>", "<a b='open>text</a> more", '<p class="a"hidden">seen</p>', "<p class='a' hidden>no</p>", "<br/>x<a href=/b/>y")
+    assert [page_text(h) for h in pages] == ["one don't two", 'q "z" >', "t", "text more", "seen", "", "xy"]
+
+
 def test_pages_keep_nulls(spark):
     pages = spark.createDataFrame([(1, None, None), (None, "u", "<p>a"), (1, None, None)], "page_id long, url string, html string")
     assert sorted(map(repr, extract_text(pages).collect())) == sorted(["Row(page_id=1, url=None, text=None)"] * 2 + ["Row(page_id=None, url='u', text='a')"])
