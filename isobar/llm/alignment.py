@@ -59,7 +59,7 @@ class _Remembered:
         new = np.flatnonzero(at < 0)
         if len(new):
             distinct, one, back = np.unique(keys[new], return_index=True, return_inverse=True)
-            parts = [chars.text[a:b] for a, b in zip(starts[new[one]], ends[new[one]])]
+            parts = [chars.text[a:b] for a, b in zip(starts[new[one]].tolist(), ends[new[one]].tolist())]
             found = self.encode(parts)
             exact = [b"".join(map(self.texts.__getitem__, ids)) == part.encode() for ids, part in zip(found, parts)]
             places = np.arange(len(self.exact), len(self.exact) + len(parts), dtype=np.int32)
@@ -100,7 +100,8 @@ class Alignment:
 
     def overlaps(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every pair of an A and a B token that share bytes, by place, and whether both end together."""
-        cuts = np.union1d(self.a_ends, self.b_ends)
+        cuts = np.sort(np.concatenate([self.a_ends, self.b_ends]), kind="stable")
+        cuts = cuts[np.append(cuts[1:] != cuts[:-1], True)] if len(cuts) else cuts
         a, b = np.searchsorted(self.a_ends, cuts), np.searchsorted(self.b_ends, cuts)
         return a, b, self.a_ends[a] == self.b_ends[b]
 
@@ -219,15 +220,14 @@ def align_texts(docs: DataFrame, tokenizer: str | None = None, model: str | None
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(align, schema)
 
 
-class _GroupNames:
-    """Groups as text, such as ``5,6|7``, each distinct one written once for each worker."""
+class _Groups:
+    """Distinct groups that a worker has met, by number: each as text, such as ``5,6|7``, and its last A and B ids."""
 
     def __init__(self):
-        self.table, self.names = HashTable(), []
+        self.table, self.names, self.pairs = HashTable(), [], np.empty(0, np.int64)
 
-    def __call__(self, found: Alignment) -> list[str]:
-        if len(self.names) > CACHED // 2:
-            self.table, self.names = HashTable(), []
+    def __call__(self, found: Alignment) -> np.ndarray:
+        """The number of every group of ``found``."""
         a, b = found.a_first, found.b_first
         keys = np.maximum(mix(Hasher(found.a)(a[:-1], a[1:]) + np.uint64(1)) ^ Hasher(found.b)(b[:-1], b[1:]), np.uint64(1))
         at = self.table.get(keys)
@@ -235,11 +235,13 @@ class _GroupNames:
         if len(new):
             distinct, one, back = np.unique(keys[new], return_index=True, return_inverse=True)
             places = np.arange(len(self.names), len(self.names) + len(one), dtype=np.int32)
-            for g in new[one]:
-                self.names.append(",".join(map(str, found.a[a[g] : a[g + 1]].tolist())) + "|" + ",".join(map(str, found.b[b[g] : b[g + 1]].tolist())))
+            one = new[one]
+            for a0, a1, b0, b1 in zip(a[one].tolist(), a[one + 1].tolist(), b[one].tolist(), b[one + 1].tolist()):
+                self.names.append(",".join(map(str, found.a[a0:a1].tolist())) + "|" + ",".join(map(str, found.b[b0:b1].tolist())))
+            self.pairs = np.append(self.pairs, found.a[a[one + 1] - 1].astype(np.int64) << 32 | found.b[b[one + 1] - 1])
             self.table.put(distinct, places)
             at[new] = places[back]
-        return list(map(self.names.__getitem__, at.tolist()))
+        return at
 
 
 _CHUNKS = "chunk long, doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<int>, pairs array<long>, times array<long>"
@@ -250,8 +252,10 @@ def _link(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(shared)
-        names = shared.value.setdefault("names", _GroupNames())
         for k, batch in enumerate(slices(batches, "text", CHUNK)):
+            groups = shared.value.get("groups")
+            if groups is None or len(groups.names) > CACHED // 2:
+                groups = shared.value["groups"] = _Groups()
             n = len(batch)
             counts, digests, linked = np.zeros((3, n), np.int64), [None] * n, [[] for _ in range(n)]
             good = np.ones(n, bool)
@@ -259,28 +263,34 @@ def _link(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                 good[lost] = False
                 if not len(found.a):
                     continue
-                a, b, together = found.overlaps()
-                pairs = found.a[a[together]].astype(np.int64) << 32 | found.b[b[together]]
+                at = groups(found)
+                names = list(map(groups.names.__getitem__, at.tolist()))
                 owner = of[found.a_text[found.a_first[:-1]]]
-                texts = names(found)
                 edges = np.flatnonzero(np.diff(owner, prepend=-1, append=-1))
                 for g, h in zip(edges.tolist(), edges[1:].tolist()):
                     row = owner[g]
                     counts[:, row] += found.a_first[h] - found.a_first[g], found.b_first[h] - found.b_first[g], h - g
-                    part = ";".join(texts[g:h]).encode()
+                    part = ";".join(names[g:h]).encode()
                     if digests[row]:
                         digests[row].update(b";" + part)
                     else:
                         digests[row] = hashlib.sha256(part)
-                    linked[row].append(pairs[g:h])
+                    linked[row].append(at[g:h])
             counts[:, ~good] = 0
-            linked = [np.concatenate(x) if x and ok else np.empty(0, np.int64) for x, ok in zip(linked, good)]
+            linked = [np.concatenate(x) if x and ok else np.empty(0, np.int32) for x, ok in zip(linked, good)]
             ends = np.cumsum([0, *map(len, linked)])
-            distinct, places, times = np.unique(np.concatenate(linked), return_inverse=True, return_counts=True)
+            links = np.concatenate(linked)
+            met = np.bincount(links, minlength=len(groups.names))
+            used = np.flatnonzero(met)
+            distinct, places = np.unique(groups.pairs[used], return_inverse=True)
+            times = np.bincount(places, met[used], len(distinct)).astype(np.int64)
+            place = np.zeros(len(met), np.int32)
+            place[used] = places
+            links = place[links]
             hexes = [d.hexdigest() if d and ok else "" for d, ok in zip(digests, good)]
             chunk = TaskContext.get().partitionId() << 32 | k
             nothing = [None] * n
-            rows = [[chunk] * n, batch["doc_id"], *counts, hexes, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(places, pa.int32())), nothing, nothing]
+            rows = [[chunk] * n, batch["doc_id"], *counts, hexes, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(links)), nothing, nothing]
             yield pa.record_batch([pa.array(x, f.type) if not isinstance(x, pa.Array) else x for x, f in zip(rows, _ARROW)], schema=_ARROW)
             yield pa.record_batch([pa.array([x], f.type) for x, f in zip([chunk, *[None] * 6, distinct, times], _ARROW)], schema=_ARROW)
 
@@ -308,7 +318,8 @@ def _score(texts: pa.Table, pairs: pa.Table) -> pa.Table:
 def score_links(docs: DataFrame, tokenizer: str | None = None, model: str | None = None) -> DataFrame:
     """How well the ids of two tokenizers correspond over every text, judged by the whole corpus.
 
-    Aligns as :func:`align_texts` does. An A and a B token are linked where they end together;
+    Aligns as :func:`align_texts` does. An A and a B token are linked where they end together,
+    which are the last ones of each group;
     a pair's count is the number of its links in all of ``docs``. Returns for each row
     ``doc_id``, ``n_a``, ``n_b``, ``n_groups``, ``n_links``, ``n_best`` (links whose count is
     the highest of their B id, ties included), ``count_sum`` (over links) and ``groups_sha256``

@@ -88,7 +88,8 @@ class _Lengths:
         if len(new):
             distinct, first, back = np.unique(keys[new], return_index=True, return_inverse=True)
             begin, end = starts[new[first]], ends[new[first]]
-            lengths = np.array([len(e.ids) for e in self.encode([chars.text[a:b] for a, b in zip(begin, end)], add_special_tokens=False)], np.int32)
+            parts = [chars.text[a:b] for a, b in zip(begin.tolist(), end.tolist())]
+            lengths = np.array([len(e.ids) for e in self.encode(parts, add_special_tokens=False)], np.int32)
             found[new] = lengths[back]
             if self.own.size > CACHED:
                 self.own = HashTable()
