@@ -8,8 +8,10 @@ expected to write the result once rather than evaluate it repeatedly.
 
 from __future__ import annotations
 
+import re
+import urllib.error
 import urllib.request
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import sys
 
@@ -18,6 +20,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isobar.sources.files import put_file
+
 # Ship this module's worker functions with each task, so executors need no
 # installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -69,3 +73,68 @@ def fetch_urls(
     return distinct.repartition(n, "url").mapInPandas(
         lambda it: _fetch_batches(it, timeout, rewrites), FETCH_SCHEMA
     )
+
+
+Get = Callable[[str], tuple[int, bytes]]
+"""Answers a URL with its HTTP status and body, and raises if there is no answer."""
+
+_RECORD = re.compile(rb'(?:[^"\n]|"[^"]*"?)+')
+_HEADER = re.compile(rb'"?STATION"?[,\r]|"?STATION"?$')
+
+
+def http_get(url: str) -> tuple[int, bytes]:
+    """Request ``url``. An error status such as 404 is an answer too."""
+    try:
+        with urllib.request.urlopen(url, timeout=30) as response:
+            return response.status, response.read()
+    except urllib.error.HTTPError as exc:
+        return exc.code, exc.read()
+
+
+def count_records(data: bytes) -> int:
+    """Records of a station file, without blank lines and header lines; line breaks inside quotes end none."""
+    return sum(1 for r in _RECORD.finditer(data) if r[0] != b"\r" and not _HEADER.match(r[0]))
+
+
+def _answer(get: Get, url: str) -> tuple[int | None, bytes | None, str | None]:
+    try:
+        status, body = get(url)
+        return status, body, None if status == 200 else f"HTTP {status}"
+    except Exception as exc:
+        return None, None, f"{type(exc).__name__}: {exc}"
+
+
+def request_urls(urls: DataFrame, get: Get = http_get, partitions: int = 8) -> DataFrame:
+    """Request every row's ``url``: ``url, http_status, content, error``, one row for each.
+
+    ``error`` says why there is no good answer; nothing stops the job. At most ``partitions`` requests run at once.
+    """
+
+    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for url in pdf["url"]:
+                yield pd.DataFrame([(url, *_answer(get, url))], columns=["url", "http_status", "content", "error"]).astype({"http_status": "Int32"})
+
+    return urls.select("url").repartition(partitions).mapInPandas(answer, "url string, http_status int, content binary, error string")
+
+
+def download_files(files: DataFrame, folder: str, get: Get = http_get, partitions: int = 8) -> DataFrame:
+    """Download every row's ``file_url`` to ``folder/<path>`` when the result is evaluated.
+
+    Returns ``path, http_status, error`` and ``records``, the records of the station file. A body
+    goes straight from the server to the folder, which all executors must reach, so it is never shuffled.
+    """
+
+    def save(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for url, path in zip(pdf["file_url"], pdf["path"]):
+                status, body, error = _answer(get, url)
+                records = None
+                if status == 200:
+                    put_file(folder, path, body)
+                    records = count_records(body)
+                rows.append((path, status, error, records))
+            yield pd.DataFrame(rows, columns=["path", "http_status", "error", "records"]).astype({"http_status": "Int32", "records": "Int64"})
+
+    return files.select("file_url", "path").repartition(partitions).mapInPandas(save, "path string, http_status int, error string, records bigint")
