@@ -187,18 +187,16 @@ def pack_archives(files: DataFrame, order: str | None = None) -> DataFrame:
     return latest.groupBy("archive").applyInPandas(_pack_group, PACKED_SCHEMA)
 
 
-def split_large_archives(files: DataFrame, max_bytes: int = 1 << 28) -> DataFrame:
-    """Deal the files of an archive with more than ``max_bytes`` of content over several archives.
+def deal_files(files: DataFrame, parts: int = 16) -> DataFrame:
+    """Deal the files of every archive over ``parts`` archives, by a hash of the file name.
 
-    ``files`` is as for :func:`pack_archives`, which holds an archive in one task. Parts
-    after the first get ``-1``, ``-2`` and so on before the extension. Every copy of a
-    name goes to the same part.
+    ``files`` is as for :func:`pack_archives`, which holds an archive in one task. The part's number
+    goes before the extension, as in ``2023-07.zip``. It depends on the file's name alone, so a file
+    keeps its archive however many others there are.
     """
-    parts = files.groupBy("archive").agg(F.greatest(F.lit(1), F.ceil(F.sum(F.octet_length("content")) / max_bytes)).alias("_parts"))
-    part = F.pmod(F.xxhash64("name"), F.col("_parts"))
+    part = F.format_string("-%02d", F.pmod(F.xxhash64("name"), F.lit(parts)))
     stem, extension = (F.regexp_extract("archive", r"(?s)^(.*?)(\.[^.]*)?\z", k) for k in (1, 2))
-    name = F.when(part > 0, F.concat(stem, F.lit("-"), part.cast("string"), extension)).otherwise(F.col("archive"))
-    return files.join(parts, "archive").select(name.alias("archive"), *(c for c in files.columns if c != "archive"))
+    return files.select(F.concat(stem, part, extension).alias("archive"), *(c for c in files.columns if c != "archive"))
 
 
 def write_archives(packed: DataFrame, folder: str) -> DataFrame:

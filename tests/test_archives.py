@@ -92,8 +92,8 @@ def test_upsert_in_steps_equals_upsert_at_once(spark, scratch):
     assert {r["member"] for r in got.collect()} == {"s.csv", "u.csv"}
 
 
-def test_large_archives_are_split(spark):
-    files = spark.createDataFrame([("a.b.zip", f"{k % 30}.csv", bytes(100)) for k in range(60)] + [("c.zip", "x", b""), ("c.zip", "y", None)], "archive string, name string, content binary")
-    out = arc.split_large_archives(files, 2000).collect()
-    assert {r["archive"] for r in out} == {"a.b.zip", "a.b-1.zip", "a.b-2.zip", "c.zip"} and len(out) == 62
-    assert len({(r["archive"], r["name"]) for r in out}) == 32
+def test_files_keep_their_archive_as_others_come(spark):
+    files = spark.createDataFrame([("a.b.zip", f"{k % 30}.csv", bytes(9)) for k in range(60)] + [("c", "x", None)], "archive string, name string, content binary")
+    out = {(r["archive"], r["name"]) for r in arc.deal_files(files, 4).collect()}
+    assert len(out) == 31 and {a for a, _ in out if a != "c-00"} >= {f"a.b-0{k}.zip" for k in range(4)}
+    assert {(r["archive"], r["name"]) for r in arc.deal_files(files.where("name < '2'"), 4).collect()} <= out
