@@ -22,6 +22,7 @@ from isobar.session import fresh_output_dir, path_exists
 from isobar.sources import archives as arc
 from isobar.sources import listings as ls
 from isobar.sources import results as res
+from isobar.sources.quoted import archive_records as quoted_archive_records
 from isobar.sources.records import parse_records
 from isobar.sources.tables import observations, read_table
 
@@ -318,3 +319,14 @@ def upsert_station_files_job(spark: SparkSession, tables_dir: str, store: str |
     """Merge every landed archive into a fresh station-file store and return the store."""
     store = store or f"{fresh_output_dir(spark, 'station_files')}/store"
     return upsert_station_files(spark, read_table(spark, tables_dir, "archives"), store)
+
+
+def bulk_archive_import(spark: SparkSession, archive: str, out: str, partition_bytes: int = 1 << 26) -> DataFrame:
+    """Import one archive that holds all station files into an observation table at ``out``.
+
+    The archive's members are read side by side, and cells that span lines stay whole. All 125
+    fields are written as text, without header rows. Returns the table as written.
+    """
+    records = parse_records(quoted_archive_records(spark, archive, partition_bytes), keep=[])
+    rd.drop_header_rows(records).write.parquet(out)
+    return spark.read.parquet(out)

@@ -15,9 +15,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _filesystem(folder: str):
-    """``(filesystem, path)`` for a local path or a URI (``file://``, ``s3://``, ``gs://``, ``hdfs://``)."""
+    """``(filesystem, path)`` for a local path or a URI (``file://``, ``s3://``, ``gs://``, ``hdfs://``).
+
+    Spark writes local URIs with a single slash, as in ``file:/data``; that works too.
+    """
     from pyarrow import fs
 
+    if folder.startswith("file:/") and not folder.startswith("file://"):
+        folder = folder.removeprefix("file:")
     if "://" in folder:
         return fs.FileSystem.from_uri(folder)
     return fs.LocalFileSystem(), os.path.abspath(folder)
