@@ -70,7 +70,7 @@ def _counter(texts: str, label: str) -> Callable[[Iterator[pa.RecordBatch]], Ite
             keys, at = np.unique(keys, return_inverse=True)
             return keys, np.bincount(at, counts).astype(np.int64)
 
-        for batch in slices(batches, texts, 1 << 20):
+        for batch in slices(batches, texts, 1 << 19):
             data, offsets = text_bytes(batch[texts])
             if not len(data):
                 continue
@@ -82,7 +82,7 @@ def _counter(texts: str, label: str) -> Callable[[Iterator[pa.RecordBatch]], Ite
             else:
                 keys, counts = np.unique(found | np.repeat(of << np.uint64(24), np.diff(offsets)), return_counts=True)
             held.append((keys.astype(np.uint64), counts))
-            if sum(len(k) for k, _ in held) > 4_000_000:
+            if sum(len(k) for k, _ in held) > 1_500_000:
                 held[:] = [merged()]
         if held:
             names = pa.array(list(labels))

@@ -74,7 +74,11 @@ def may_hold(table: np.ndarray) -> Callable[[Column], Column]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each holds about ``limit`` bytes of text; a longer text comes alone."""
+    """Cut Arrow batches so that each holds about ``limit`` bytes of text; a longer text comes alone.
+
+    At the end unused memory goes back to the system, as the worker may wait for its next task for long.
+    """
+    batch = None
     for batch in batches:
         sizes = pa.compute.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
         ends, start = np.cumsum(sizes), 0
@@ -83,3 +87,5 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 2 << 20)
             stop = max(stop, start + 1)
             yield batch.slice(start, stop - start)
             start = stop
+    del batch
+    pa.default_memory_pool().release_unused()

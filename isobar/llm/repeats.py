@@ -105,7 +105,7 @@ def _ranker(length: int, words: bool, anchors: np.ndarray | None = None, partly:
     """Ranks and counts of anchors; given their filter, of the largest blocks; then of the next smaller ones in blocks repeated in part."""
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 1 << 20):
+        for batch in slices(batches, "text", 1 << 19):
             found = Passages(*units(batch["text"], words)[:2], length)
             ranks = found.anchors()
             if anchors is None:
@@ -122,7 +122,7 @@ def _ranker(length: int, words: bool, anchors: np.ndarray | None = None, partly:
 
 def _finder(length: int, words: bool, anchors: np.ndarray, partly: tuple[np.ndarray, ...], known: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 1 << 20):
+        for batch in slices(batches, "text", 1 << 19):
             data, first, places, offsets = units(batch["text"], words)
             found = Passages(data, first, length)
             found.keep(passes(anchors, found.anchors()))

@@ -58,7 +58,7 @@ def signatures(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", 1 << 20):
+    for batch in slices(batches, "text", 1 << 19):
         grams, first = text_grams(*text_bytes(batch["text"]))
         has = np.diff(first) > 0
         values = np.zeros((len(batch), BANDS * ROWS), np.uint32)
@@ -71,7 +71,7 @@ def _list_grams(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iter
     def grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(passes(wanted, batch["id"].to_numpy())))
-            for part in slices(iter([batch]), "text", 1 << 20):
+            for part in slices(iter([batch]), "text", 1 << 19):
                 grams, first = text_grams(*text_bytes(part["text"]))
                 sets = [np.unique(g).tobytes() for g in np.split(grams, first[1:-1])]
                 yield pa.record_batch([part["id"], part["doc_id"], pa.array(sets, pa.binary())], names=["id", "doc_id", "grams"])
