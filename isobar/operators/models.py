@@ -21,7 +21,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isobar.functions.scalars import lat_key, lcd_timestamp, lon_key, to_number
+from isobar.functions.scalars import canonical_timestamp, lat_key, lcd_timestamp, lon_key, to_number
 from isobar.operators.readings import drop_header_rows
 from isobar.operators.timeseries import epoch_seconds, time_buckets
 from isobar.operators.weather import timed_reports
@@ -42,10 +42,17 @@ def magnus_temperature_f(dew_point_f: Column, humidity_pct: Column) -> Column:
     return F.when((humidity_pct > 0) & (humidity_pct <= 100), t_c * 9.0 / 5.0 + 32.0)
 
 
+def is_hourly() -> Column:
+    """Whether a record is a routine, special or synoptic report."""
+    return F.coalesce(F.trim(F.col("REPORT_TYPE")).isin("FM-15", "FM-16", "FM-12"), F.lit(False))
+
+
 def hourly_features(obs: DataFrame) -> DataFrame:
     """Routine and special hourly reports with numeric features and the time of day and year."""
-    rows = drop_header_rows(obs).where(F.trim(F.col("REPORT_TYPE")).isin("FM-15", "FM-16", "FM-12"))
-    ts = lcd_timestamp("DATE")
+    return _features(drop_header_rows(obs).where(is_hourly()), lcd_timestamp("DATE"))
+
+
+def _features(rows: DataFrame, ts: Column) -> DataFrame:
     hour = F.hour(ts) + F.minute(ts) / 60.0
     doy = F.dayofyear(ts)
     return rows.select(
@@ -69,17 +76,24 @@ IMPUTATION_INPUTS = ["dew_point", "humidity", "pressure", "magnus", "hour_sin",
 
 
 def _imputation_model(known: DataFrame):
-    """Mean imputation of absent inputs and a linear model of temperature, fitted to ``known`` readings."""
+    """Mean imputation of absent inputs and a linear model of temperature, fitted to ``known`` readings.
+
+    An input that no known reading has is left out.
+    """
+    given = known.select(*(F.count(c).alias(c) for c in IMPUTATION_INPUTS)).first()
+    inputs = [c for c in IMPUTATION_INPUTS if given[c]]
     stages = [
-        Imputer(inputCols=IMPUTATION_INPUTS, outputCols=[f"{c}_known" for c in IMPUTATION_INPUTS]),
-        VectorAssembler(inputCols=[f"{c}_known" for c in IMPUTATION_INPUTS], outputCol="features"),
+        Imputer(inputCols=inputs, outputCols=[f"{c}_known" for c in inputs]),
+        VectorAssembler(inputCols=[f"{c}_known" for c in inputs], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="temperature", regParam=1e-4, solver="normal"),
     ]
     return Pipeline(stages=stages).fit(known)
 
 
 def _imputation_features(obs: DataFrame) -> DataFrame:
-    return hourly_features(obs).withColumn("magnus", magnus_temperature_f(F.col("dew_point"), F.col("humidity")))
+    """Features of hourly reports and of any others with a dry-bulb reading, if DATE is a real ``yyyy-MM-ddTHH:mm:ss`` time."""
+    rows = drop_header_rows(obs).where(is_hourly() | to_number(DRY_BULB).isNotNull())
+    return _features(rows, canonical_timestamp("DATE")).withColumn("magnus", magnus_temperature_f(F.col("dew_point"), F.col("humidity")))
 
 
 def temperature_imputation(obs: DataFrame) -> DataFrame:

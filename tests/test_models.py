@@ -16,7 +16,7 @@ from isobar.operators.models import (
     temperature_imputation,
     temperature_imputation_metrics,
 )
-from isobar.schema import LCD_SCHEMA
+from isobar.schema import DRY_BULB, LCD_SCHEMA
 
 
 def test_decode_remarks(spark):
@@ -118,7 +118,8 @@ def test_spatial_screening_matches_brute_force(spark):
     pts = [("10.0", "10.0", 50.0), ("10.5", "10.0", 52.0), ("10.0", "10.5", 51.0), ("10.5", "10.5", 95.0),
            ("11.0", "10.0", 80.0), ("40.0", "40.0", 10.0)]
     df = spark.createDataFrame([("2023-01", a, b, v) for a, b, v in pts], "month string, lat string, lon string, t double")
-    out = {(r["lat"], r["lon"]): r["dropped_in_round"] for r in spatial_outlier_screening(df, "t", 200.0, 15.0, 2).collect()}
+    rows = {(r["lat"], r["lon"]): r for r in spatial_outlier_screening(df, "t", 200.0, 15.0, 2).collect()}
+    out = {p: r["dropped_in_round"] for p, r in rows.items()}
 
     def km(p, q):
         p1, p2 = math.radians(float(p[0])), math.radians(float(q[0]))
@@ -133,9 +134,10 @@ def test_spatial_screening_matches_brute_force(spark):
         for p, v in active.items():
             nb = sorted(w for q, w in active.items() if q != p and km(p, q) <= 200)
             if len(nb) >= 2:
-                med = nb[(len(nb) - 1) // 2]
+                med = (nb[(len(nb) - 1) // 2] + nb[len(nb) // 2]) / 2
                 if abs(v - med) > 15:
                     flagged.append(p)
+                    assert (rows[p]["neighbours"], rows[p]["neighbour_median"]) == (len(nb), pytest.approx(med))
         if not flagged:
             break
         for p in flagged:
@@ -174,5 +176,20 @@ def test_screening_of_a_dense_network(spark):
     assert [k for k, r in out.items() if r["dropped_in_round"]] == [(rows[7][1], rows[7][2])]
     others = sorted(v for k, (*_, v) in enumerate(rows) if k not in (0, 7))
     first = out[rows[0][1], rows[0][2]]
-    assert (first["neighbours"], first["neighbour_median"]) == (998, others[997 // 2])
+    assert (first["neighbours"], first["neighbour_median"]) == (998, (others[498] + others[499]) / 2)
     assert out["", "x"]["neighbours"] == 0
+
+
+def test_median_of_an_even_number_of_neighbours(spark):
+    """28 degrees lie 3 from the median of 10 and 40, though 18 from the lower of the two."""
+    df = spark.createDataFrame([("2023-01", f"10.{k}", "10.0", v) for k, v in enumerate([28.0, 10.0, 40.0])], "month string, lat string, lon string, t double")
+    first = next(r for r in spatial_outlier_screening(df, "t", 200.0, 17.0).collect() if r["value"] == 28.0)
+    assert first["dropped_in_round"] is None
+
+
+def test_imputation_of_other_reports_and_missing_inputs(spark):
+    """Any report type with a reading counts, an unpadded DATE doesn't, and no reading has a humidity."""
+    rows = [{"STATION": "S", "DATE": f"2023-01-{d:02d}T{h:02d}:51:00", "REPORT_TYPE": kind, DRY_BULB: str(30 + h), "HourlyDewPointTemperature": str(20 + h)} for d in range(1, 11) for h, kind in enumerate(["FM-15", "SY-MT", "FM-16"])]
+    rows += [{"STATION": "S", "DATE": "2023-1-5T00:51:00", "REPORT_TYPE": "FM-15", DRY_BULB: "900"}, {"STATION": "S", "DATE": "2023-01-05T23:59:00", "REPORT_TYPE": "SOD  "}]
+    found = temperature_imputation_metrics(_obs(spark, rows)).first()
+    assert (found["train"], found["held_out"]) == (24, 6) and found["model_rmse"] < found["baseline_rmse"]
