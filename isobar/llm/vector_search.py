@@ -99,27 +99,28 @@ def _searcher(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
 def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` vectors with the largest inner product with each query, the query's own id left out.
 
-    Both tables have a long ``vec_id`` and ``vector``, an array of whole numbers of one
-    length, products below 2**53. Each query first searches the shard its own id falls
+    Both tables have a long ``vec_id`` and ``vector``, an array of whole numbers, products
+    below 2**53. Only vectors of the query's own length are candidates. Each query first searches the shard its own id falls
     in; its k-th score there is the bound with which it searches all others, in blocks of
     queries. Fewer than ``k`` candidates are all returned; equal scores go to the smaller
     id. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
     """
     shards, blocks = (max(1, -(-df.count() // size)) for df, size in ((vectors, SHARD), (queries, QUERIES)))
     place = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
-    asked = queries.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int").alias("block"), place.alias("home"))
+    length = F.size("vector").alias("length")
+    asked = queries.select("vec_id", "vector", length, F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int").alias("block"), place.alias("home"))
     asked = materialize(asked, "search-queries")
-    held = vectors.select("vec_id", "vector", place.alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    held = vectors.select("vec_id", "vector", length, place.alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
 
     def search(rows: DataFrame) -> DataFrame:
-        return held.groupBy("shard", "block").cogroup(rows.groupBy("shard", "block")).applyInPandas(_searcher(k), "query_id long, vec_id long, score long")
+        return held.groupBy("length", "shard", "block").cogroup(rows.groupBy("length", "shard", "block")).applyInPandas(_searcher(k), "query_id long, vec_id long, score long")
 
     near = materialize(search(asked.withColumnRenamed("home", "shard").withColumn("bound", F.lit(float("-inf")))), "search-home")
     if shards > 1:
         bounds = near.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score").cast("double")).otherwise(F.lit(float("-inf"))).alias("bound"))
         rest = asked.join(bounds, F.col("vec_id") == F.col("query_id"), "left").na.fill(float("-inf"), ["bound"])
         rest = rest.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).filter("shard <> home")
-        near = near.unionByName(search(rest.select("vec_id", "vector", "block", "shard", "bound")))
+        near = near.unionByName(search(rest.select("vec_id", "vector", "length", "block", "shard", "bound")))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return near.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

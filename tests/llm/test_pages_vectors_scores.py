@@ -74,3 +74,10 @@ def test_empty_tables(spark):
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert cross_entropy_difference(docs, docs).count() == 0
+
+
+def test_vectors_of_other_lengths_are_no_candidates(spark):
+    rows = [(1, [3, 1]), (2, [2, 2]), (3, [9, 9, 9]), (4, []), (5, []), (6, [1, 1, 1])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = {tuple(r) for r in largest_products(table, table, 5).collect()}
+    assert found == {(1, 1, 2, 8), (2, 1, 1, 8), (3, 1, 6, 27), (6, 1, 3, 27), (4, 1, 5, 0), (5, 1, 4, 0)}
