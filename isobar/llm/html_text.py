@@ -35,15 +35,20 @@ ENDS = {
     **{name: ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption", "colgroup"}, {"table"}) for name in ("thead", "tbody", "tfoot")},
 }
 
-DEEPEST = 200
-"""Elements nested deeper than this are taken as neighbours; their text stays."""
+DEEPEST = 32
+"""Lists and tables inside this many others are set as plain blocks, so that indents can't outgrow the text."""
+WIDEST = 1000
+"""A line of a cell that is wider than this does not move the next column."""
 
+_START = re.compile(r"<(?=[!?]|/?[a-zA-Z])")
 # A quote opens a value only after "="; elsewhere, or without its partner, it is an ordinary character.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|</?([a-zA-Z][^\s/>]*)"
     r"((?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+))?+)*+)>",
     re.S,
 )
+# Once a tag is open to the end of the page, quotes no longer count: tags end at the next ">".
+_PLAIN_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|</?([a-zA-Z][^\s/>]*+)([^>]*+)>", re.S)
 _ATTRIBUTE = re.compile(r"([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]*+)))?+")
 _INVISIBLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
 _BLANK = re.compile(r"[ \t\n\r\f]+")
@@ -56,6 +61,44 @@ class Element:
     name: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list = field(default_factory=list)
+    has_cells: bool = False
+    """Whether rows or cells lie below it that belong to the table around it."""
+
+
+class _Open:
+    """The open elements, with the places of each name, so that looking one up does not depend on the depth."""
+
+    def __init__(self, root: Element) -> None:
+        self.path, self.places = [root], {}
+
+    def add(self, element: Element) -> None:
+        self.places.setdefault(element.name, []).append(len(self.path))
+        self.path.append(element)
+
+    def pop(self) -> None:
+        self.places[self.path.pop().name].pop()
+
+    def last(self, names: frozenset | set) -> int:
+        return max((self.places[n][-1] for n in names if self.places.get(n)), default=0)
+
+    def close(self, names: frozenset | set, stop: frozenset | set) -> None:
+        """End the nearest of ``names``, and those directly around it, unless one of ``stop`` lies between."""
+        outer = self.last(names)
+        if not outer or outer < self.last(stop):
+            return
+        while outer > 1 and self.path[outer - 1].name in names and self.path[outer].name not in stop:
+            outer -= 1
+        while len(self.path) > outer:
+            self.pop()
+
+    def append(self, element: Element) -> None:
+        """Put ``element`` into the innermost open one."""
+        self.path[-1].children.append(element)
+        if element.name in ("tr", "td", "th"):
+            for around in reversed(self.path):
+                if around.has_cells or around.name == "table":
+                    break
+                around.has_cells = True
 
 
 def parse(html: str) -> Element:
@@ -66,61 +109,54 @@ def parse(html: str) -> Element:
     start are ignored, and what is open at the end is closed there.
     """
     root = Element("html")
-    open_, at, size = [root], 0, len(html)
-
-    def close(names: frozenset | set, stop: frozenset | set) -> None:
-        for k in range(len(open_) - 1, 0, -1):
-            if open_[k].name in names:
-                outer = k
-                while outer > 1 and open_[outer - 1].name in names and open_[outer].name not in stop:
-                    outer -= 1
-                del open_[outer:]
-                return
-            if open_[k].name in stop:
-                return
-
+    open_, token, at, size = _Open(root), _TOKEN, 0, len(html)
     while at < size:
-        found = _TOKEN.search(html, at)
-        if found is None:
-            open_[-1].children.append(unescape(html[at:]))
-            break
-        if found.start() > at:
-            if open_[-1].name == "head" and not html[at : found.start()].isspace():
+        start = _START.search(html, at)
+        found = start and token.match(html, start.start())
+        if start and not found:
+            token = _PLAIN_TOKEN
+            found = token.match(html, start.start())
+        text = html[at : found.start() if found else size]
+        if text:
+            if open_.path[-1].name == "head" and not text.isspace():
                 open_.pop()
-            open_[-1].children.append(unescape(html[at : found.start()]))
+            open_.path[-1].children.append(unescape(text))
+        if not found:
+            break
         at = found.end()
         if found[1] is None:
             continue
         name = found[1].lower()
         if html[found.start() + 1] == "/":
             if name == "br":
-                open_[-1].children.append(Element("br"))
+                open_.append(Element("br"))
             elif name not in ("body", "html"):
-                close({name}, SCOPE - {name} if name not in ("table", "tr", "tbody", "thead", "tfoot") else {"table"} - {name})
+                open_.close({name}, SCOPE - {name} if name not in ("table", "tr", "tbody", "thead", "tfoot") else {"table"} - {name})
             continue
         attributes = {k.lower(): unescape(a or b or c) for k, a, b, c in _ATTRIBUTE.findall(found[2])} if found[2].strip(" /\n\t") else {}
         if name in ("html", "body"):
-            if open_[-1].name == "head":
+            if open_.path[-1].name == "head":
                 open_.pop()
-            if name == "body" and len(open_) == 1:
-                open_.append(Element(name, attributes))
-                root.children.append(open_[-1])
+            if name == "body" and len(open_.path) == 1:
+                body = Element(name, attributes)
+                open_.append(body)
+                open_.add(body)
             continue
-        if open_[-1].name == "head" and name not in HEAD_ONLY:
+        if open_.path[-1].name == "head" and name not in HEAD_ONLY:
             open_.pop()
         if name in CLOSES_P:
-            close({"p"}, SCOPE)
+            open_.close({"p"}, SCOPE)
         if name in ENDS:
-            close(*ENDS[name])
+            open_.close(*ENDS[name])
         element = Element(name, attributes)
-        open_[-1].children.append(element)
+        open_.append(element)
         if name in RAW:
             end = re.compile(rf"</{name}[\s/>]", re.I).search(html, at)
             stop = end.start() if end else size
             element.children.append(unescape(html[at:stop]) if name in ("title", "textarea") else html[at:stop])
             at = html.find(">", stop) + 1 or size if end else size
-        elif name not in VOID and len(open_) < DEEPEST:
-            open_.append(element)
+        elif name not in VOID:
+            open_.add(element)
     return root
 
 
@@ -183,45 +219,43 @@ class _Page:
             self.end()
 
 
-def _table(element: Element) -> list[str]:
+def _table(element: Element, around: int) -> list[str]:
     """The rows of a table, cells side by side in columns as wide as their widest line.
 
     Rows and cells count through elements that wrap them. All else that is visible in the
     table or a row comes before them, as browsers place it.
     """
-    rows, lines = [], []
-
-    def holds(node: Element, names: tuple[str, ...]) -> bool:
-        return any(isinstance(c, Element) and (c.name in names or c.name != "table" and holds(c, names)) for c in node.children)
-
-    def collect(node: Element, row: list[list[str]] | None, loose: Element) -> None:
-        for child in node.children:
-            if isinstance(child, str):
-                loose.children.append(child)
-            elif not visible(child) or child.name in ("colgroup", "col"):
-                continue
-            elif child.name == "caption":
-                lines.extend(render(child))
-            elif child.name in ("td", "th"):
-                if row is None:
-                    rows.append(row := [])
-                span = child.attributes.get("colspan", "1")
-                row += [render(child), *[[]] * (min(int(span), 1000) - 1 if span.isdecimal() and int(span) else 0)]
-            elif child.name == "tr":
-                rows.append([])
-                collect(child, rows[-1], loose)
-            elif child.name in ("thead", "tbody", "tfoot") or child.name != "table" and holds(child, ("tr", "td", "th")):
-                collect(child, row, loose)
-            else:
-                loose.children.append(child)
-
-    loose = Element("div")
-    collect(element, None, loose)
-    lines[:0] = render(loose)
+    rows, lines, loose = [], [], Element("div")
+    # Each level holds the elements still to come and the row that takes their cells.
+    levels: list[list] = [[iter(element.children), None]]
+    while levels:
+        child = next(levels[-1][0], None)
+        if child is None:
+            levels.pop()
+        elif isinstance(child, str):
+            loose.children.append(child)
+        elif not visible(child) or child.name in ("colgroup", "col"):
+            continue
+        elif child.name == "caption":
+            lines.extend(render(child, around))
+        elif child.name in ("td", "th"):
+            if levels[-1][1] is None:
+                levels[-1][1] = []
+                rows.append(levels[-1][1])
+            span = child.attributes.get("colspan", "1")
+            levels[-1][1] += [render(child, around), *[[]] * (min(int(span), 1000) - 1 if span.isdecimal() and int(span) else 0)]
+        elif child.name == "tr":
+            rows.append([])
+            levels.append([iter(child.children), rows[-1]])
+        elif child.name in ("thead", "tbody", "tfoot") or child.name != "table" and child.has_cells:
+            levels.append([iter(child.children), levels[-1][1]])
+        else:
+            loose.children.append(child)
+    lines[:0] = render(loose, around)
     widths = [0] * max(map(len, rows), default=0)
     for row in rows:
         for k, cell in enumerate(row):
-            widths[k] = max([widths[k], *map(width, cell)])
+            widths[k] = max([widths[k], *(w for w in map(width, cell) if w <= WIDEST)])
     for row in rows:
         for k in range(max(map(len, row), default=0)):
             parts = [cell[k] if k < len(cell) else "" for cell in row]
@@ -229,8 +263,8 @@ def _table(element: Element) -> list[str]:
     return lines
 
 
-def render(element: Element) -> list[str]:
-    """The lines of all visible text below ``element``."""
+def render(element: Element, around: int = 0) -> list[str]:
+    """The lines of all visible text below ``element``, which lies in ``around`` lists and tables."""
     page = _Page()
     todo: list = [(element, False, 0)]
     while todo:
@@ -256,12 +290,12 @@ def render(element: Element) -> list[str]:
             if node.name == "input":
                 page.text(node.attributes.get("value", ""), False)
                 continue
-            if node.name == "table":
+            if node.name == "table" and around < DEEPEST:
                 page.block(True)
-                page.take(_table(node), "", "")
+                page.take(_table(node, around + 1), "", "")
                 page.gap = True
                 continue
-            if node.name in ("ul", "ol", "menu", "dir"):
+            if node.name in ("ul", "ol", "menu", "dir") and around < DEEPEST:
                 page.block(True)
                 number = int(node.attributes["start"]) if re.fullmatch(r"-?\d{1,9}", node.attributes.get("start", "")) else 1
                 for child in node.children:
@@ -270,10 +304,10 @@ def render(element: Element) -> list[str]:
                     elif visible(child):
                         mark = ("" if child.name != "li" else f"{number}. " if node.name == "ol" else "- ")
                         number += child.name == "li"
-                        page.take(render(child), mark, " " * len(mark))
+                        page.take(render(child, around + 1), mark, " " * len(mark))
                 page.block(True)
                 continue
-            if node.name in BLOCK:
+            if node.name in BLOCK or around == DEEPEST and node.name in ("tr", "td", "th", "caption"):
                 page.block(node.name in SPACED)
                 todo.append((node, exact, 1))
         exact = exact or node.name in ("pre", "textarea")

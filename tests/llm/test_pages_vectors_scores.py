@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 
 from isobar.llm.domain_score import cross_entropy_difference
@@ -26,6 +28,24 @@ def test_broken_pages():
     assert "deep" in page_text(deep) and "x" in page_text(deep)
 
 
+def test_depth_hides_nothing_and_shows_nothing_hidden():
+    for tag in ("div", "ul><li", "table><tr><td", "b", "table><div", "button><div"):
+        page = f"<{tag}>" * 3000 + "seen<p hidden>secret</p><script>secret</script>" + "<table><tr><td>a<td>b</table>last"
+        text = page_text(page)
+        assert "secret" not in text and all(word in text for word in ("seen", "a", "b", "last")), tag
+    assert page_text("<div>" * 300 + "<table><tr><td>a<td>b</table><ul><li>c") == "a  b\n\n- c"
+
+
+def test_long_broken_pages_take_linear_time():
+    parts = ("a <b ", "<b x='", '<b x=">" ', "<div>", "<div></span>", "<ul><li>x", "<table><tr><td>x", "<p><button><div>", "<b>x</p>", "</", "<!", "<a b=\"'\" c='", "<table><b>")
+    for part in parts:
+        start = time.process_time()
+        page_text(part * (1_000_000 // len(part)))
+        assert time.process_time() - start < 15, part
+    assert page_text("x <b y='>' <i>z</i> w") == "x z w"
+    assert page_text('x <b y=">" w') == 'x " w'
+
+
 def test_tables_lose_no_text():
     assert page_text("<table><tr><form><td>a<td>b</form></tr></table>") == "a  b"
     assert page_text("<table>one <tr>two<td>a</td><b> three</b></tr><form><tr><td>b</table>") == "one two three\na\nb"
