@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,24 @@ from isobar.session import fresh_output_dir
 FILTER_BITS = 1 << 27
 """Upper bound of a key filter: 2**27 bits, 16 MB once packed."""
 
+BATCH_BYTES = 4 << 20
+"""Bytes of rows that go to Python at once; a larger row goes alone."""
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Let jobs in this block send rows to Python in batches of ``BATCH_BYTES``.
+
+    Spark's own limit counts mostly rows, so the memory of a batch would grow with the length of the texts.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a new folder on shared storage and read it back.
@@ -23,7 +42,8 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     readers share one run of the work.
     """
     path = fresh_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
