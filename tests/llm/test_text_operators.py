@@ -274,3 +274,15 @@ def test_token_files_give_back_all_ids(spark, docs, rows, empty, tmp_path):
             ids = [*encoder.encode(texts[r.doc_id], add_special_tokens=False).ids, 0]
             assert (r.ids, r.start, r.n_tokens, r.ids_crc32) == (ids, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
             start += len(ids)
+
+
+def test_repeated_spans_are_maximal(spark):
+    """However many repeated strings overlap, a text gets one span for each passage."""
+    rng = random.Random(14)
+    passage, parts = words(rng, 400), [words(rng, 30) for _ in range(4)]
+    texts = [parts[0] + passage + parts[1] + passage[:600], parts[2] + passage + parts[3], "é"]
+    table = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    got = {r.id: [(s.start, s.stop) for s in r.spans] for r in repeats.repeated_spans(table).collect()}
+    assert sorted(map(len, got.values())) == [1, 2]
+    for k, spans in got.items():
+        assert all(texts[k][a:b].strip() in texts[0] for a, b in spans) and all(b - a >= repeats.LENGTH for a, b in spans)
