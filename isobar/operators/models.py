@@ -167,9 +167,12 @@ def reading_anomalies(obs: DataFrame, threshold: float = 3.5, min_readings: int
         centre = feats.groupBy(*keys).agg(F.percentile_approx("temperature", 0.5, 10000).alias("median"), F.count(F.lit(1)).alias("readings"))
         if keys != ["every"]:
             centre = centre.where(F.col("readings") >= min_readings)
-        off = feats.join(centre, keys).withColumn("_ad", F.abs(F.col("temperature") - F.col("median")))
+        # There are as many groups as stations ask for, so these must not be sent whole to every executor.
+        near = (lambda df: df.hint("merge")) if "STATION" in keys else F.broadcast
+        off = feats.join(near(centre), keys).withColumn("_ad", F.abs(F.col("temperature") - F.col("median")))
         model = off.groupBy(*keys, "median", "readings").agg(F.percentile_approx("_ad", 0.5, 10000).alias("mad"))
-        scored = scored.join(model.select(*keys, F.struct(F.lit(" ".join(keys)).alias("group"), "median", "mad", "readings").alias(f"_m{k}")), keys, "left")
+        model = model.select(*keys, F.struct(F.lit(" ".join(keys)).alias("group"), "median", "mad", "readings").alias(f"_m{k}"))
+        scored = scored.join(near(model), keys, "left")
         found.append(F.col(f"_m{k}"))
     scored = scored.withColumn("_m", F.coalesce(*found))
     score = F.lit(0.6745) * (F.col("temperature") - F.col("_m.median")) / F.nullif(F.col("_m.mad"), F.lit(0.0))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from isobar.plans import climate, profiles
+from isobar.plans import climate, learned, profiles
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -28,3 +28,10 @@ def test_monthly_means_scan_is_pruned_and_filtered(spark, sf001):
 def test_observation_jobs_stay_in_the_jvm(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_anomaly_groups_of_all_stations_move_no_readings(spark, sf001):
+    """Readings are never gathered in the few tasks that groups without a station would give."""
+    plan = _plan(learned.reading_anomaly_detection(spark, sf001))
+    assert "SortMergeJoin [every" not in plan and "SortMergeJoin [season" not in plan
+    assert "SortMergeJoin [STATION" in plan
