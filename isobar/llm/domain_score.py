@@ -2,51 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobar.llm.char_model import CharModel, build_models, count_grams, grams
-from isobar.llm.common import key_filter, may_hold, slices
-from isobar.llm.text import text_bytes
+from isobar.llm.common import key_filter, materialize, may_hold
+from isobar.llm.word_model import text_bits
 from isobar.sources.tables import read_table
 
-
-def _scorer(target: CharModel, background: CharModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 1 << 20):
-            data, offsets = text_bytes(batch["text"])
-            found, sizes = grams(data, offsets), np.diff(offsets)
-            losses = []
-            for model in (target, background):
-                total = np.zeros(len(data) + 1)
-                np.cumsum(-model.log2(found), out=total[1:], dtype=np.float64)
-                losses.append((total[offsets[1:]] - total[offsets[:-1]]) / np.maximum(sizes, 1))
-            none = sizes == 0
-            columns = [pa.array(x, mask=none) for x in (*losses, losses[0] - losses[1])]
-            yield pa.record_batch([batch["doc_id"], pa.array(sizes), *columns], names=["doc_id", "n_tokens", "target_loss", "background_loss", "difference"])
-
-    return score
+_BACKGROUND, _TARGET = 1, 2
 
 
 def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     """Score all ``docs`` by the difference of two losses per token; the lower, the closer to ``target``.
 
-    Tokens are the bytes of a text by character class: one vocabulary, order and smoothing
-    for both models. One is counted over all texts of ``target``, the other over all of
-    ``docs``. Returns ``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` (bits
-    per token) and ``difference``, null for null and empty texts. Without any target
-    text, both models are that of ``docs`` and all differences are 0.
+    Both losses are those of word bigram models with one vocabulary and smoothing
+    (:mod:`isobar.llm.word_model`). One is counted over all texts of ``target``, the other over all of
+    ``docs``, and each leaves out the text that it scores. Returns ``doc_id``, ``n_tokens``, ``target_loss``,
+    ``background_loss`` (bits per token) and ``difference``, null for texts without a word. Without any
+    target text, both models are that of ``docs`` and all differences are 0.
     """
-    sides = target.select("text", F.lit("target").alias("side")).unionByName(docs.select("text", F.lit("background").alias("side")))
-    counts = count_grams(sides, "text", "side")
-    models = build_models(counts, [r[0] for r in counts.select("label").distinct().collect()])
-    background = models.get("background") or CharModel.build(np.zeros(1, np.uint32), np.ones(1, np.int64))
-    schema = "doc_id long, n_tokens long, target_loss double, background_loss double, difference double"
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_scorer(models.get("target", background), background), schema)
+    key = F.xxhash64("text")
+    chosen = target.filter("octet_length(text) > 0").select("text")
+    keys = materialize(chosen.select(key.alias("key")).distinct(), "target-keys")
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text", key.alias("key")).withColumn("maybe", may_hold(key_filter(keys))("key"))
+    found = rows.filter("maybe").join(keys.withColumn("held", F.lit(_BACKGROUND | _TARGET)), "key", "left").fillna(_BACKGROUND, ["held"])
+    sides = rows.filter("not maybe").withColumn("held", F.lit(_BACKGROUND)).unionByName(found).withColumn("added", F.lit(_BACKGROUND))
+    sides = sides.select("id", "text", "added", "held").unionByName(chosen.select(F.lit(None).cast("long").alias("id"), "text", F.lit(_TARGET).alias("added"), F.lit(0).alias("held")))
+    scored = text_bits(sides.withColumn("label", F.lit("")), 2).filter("held > 0")
+    background, wanted = (F.when(F.col("n_tokens") > 0, F.col("bits")[k] / F.col("n_tokens")) for k in (0, 1))
+    if keys.isEmpty():
+        wanted = background
+    return scored.select(F.col("id").alias("doc_id"), "n_tokens", wanted.alias("target_loss"), background.alias("background_loss"), (wanted - background).alias("difference"))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
