@@ -11,10 +11,12 @@ from __future__ import annotations
 import re
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from http.client import HTTPResponse, IncompleteRead
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -75,28 +77,93 @@ def fetch_urls(
     )
 
 
-Get = Callable[[str], tuple[int, bytes]]
-"""Answers a URL with its HTTP status and body, and raises if there is no answer."""
+Get = Callable[[str], tuple[int, bytes | Iterable[bytes]]]
+"""Answers a URL with its HTTP status and body, and raises if there is no answer.
 
-_RECORD = re.compile(rb'(?:[^"\n]|"[^"]*"?)+')
+A body comes whole or in pieces, which are then read one at a time, so that a large file is never held whole.
+"""
+
+PIECE = 1 << 20
+"""Bytes of a body that are read at once."""
 _HEADER = re.compile(rb'"?STATION"?[,\r]|"?STATION"?$')
+_HEAD = 16
+"""Bytes at the start of a record that tell whether it is blank or a header line."""
+
 
+def _read(response: HTTPResponse) -> Iterator[bytes]:
+    """The body in pieces. Raises if the connection ends before the announced length."""
+    with response:
+        while piece := response.read(PIECE):
+            yield piece
+        if missing := getattr(response, "length", None):
+            raise IncompleteRead(b"", missing)
 
-def http_get(url: str) -> tuple[int, bytes]:
+
+def http_get(url: str) -> tuple[int, Iterator[bytes]]:
     """Request ``url``. An error status such as 404 is an answer too."""
     try:
-        with urllib.request.urlopen(url, timeout=30) as response:
-            return response.status, response.read()
+        response = urllib.request.urlopen(url, timeout=30)
+        return response.status, _read(response)
     except urllib.error.HTTPError as exc:
-        return exc.code, exc.read()
+        return exc.code, _read(exc)
+
+
+class RecordCounter:
+    """Counts the records of a station file that is read in pieces, cut anywhere."""
+
+    def __init__(self):
+        self._ended, self._quoted, self._head = 0, 0, b""
+
+    def add(self, piece: bytes) -> None:
+        """Go on with the next ``piece``."""
+        for at in range(0, len(piece), PIECE):
+            self._add(piece[at : at + PIECE])
+
+    def _add(self, piece: bytes) -> None:
+        data = np.frombuffer(piece, np.uint8)
+        quoted = (np.cumsum(data == 0x22, dtype=np.uint32) + self._quoted) & 1
+        start = 0
+        for end in np.flatnonzero((data == 0x0A) & (quoted == 0)).tolist():
+            self._head += piece[start : min(end, start + _HEAD)]
+            self._ended += self._counts()
+            self._head, start = b"", end + 1
+        self._head = (self._head + piece[start : start + _HEAD])[:_HEAD]
+        self._quoted = int(quoted[-1])
+
+    def _counts(self) -> bool:
+        return self._head not in (b"", b"\r") and not _HEADER.match(self._head)
+
+    @property
+    def records(self) -> int:
+        """Records so far, without blank lines and header lines; line breaks inside quotes end none."""
+        return self._ended + self._counts()
 
 
 def count_records(data: bytes) -> int:
-    """Records of a station file, without blank lines and header lines; line breaks inside quotes end none."""
-    return sum(1 for r in _RECORD.finditer(data) if r[0] != b"\r" and not _HEADER.match(r[0]))
+    """Records of a whole station file, as :class:`RecordCounter` counts them."""
+    counter = RecordCounter()
+    counter.add(data)
+    return counter.records
 
 
-def _answer(get: Get, url: str) -> tuple[int | None, bytes | None, str | None]:
+class _BrokenBody(Exception):
+    """The body of an answer ended with an error."""
+
+
+def _pieces(body: bytes | Iterable[bytes]) -> Iterator[bytes]:
+    try:
+        yield from [body] if isinstance(body, bytes) else body
+    except Exception as exc:
+        raise _BrokenBody(f"{type(exc).__name__}: {exc}") from exc
+
+
+def _counted(pieces: Iterable[bytes], counter: RecordCounter) -> Iterator[bytes]:
+    for piece in pieces:
+        counter.add(piece)
+        yield piece
+
+
+def _answer(get: Get, url: str) -> tuple[int | None, bytes | Iterable[bytes] | None, str | None]:
     try:
         status, body = get(url)
         return status, body, None if status == 200 else f"HTTP {status}"
@@ -104,6 +171,14 @@ def _answer(get: Get, url: str) -> tuple[int | None, bytes | None, str | None]:
         return None, None, f"{type(exc).__name__}: {exc}"
 
 
+def _whole_answer(get: Get, url: str) -> tuple[int | None, bytes | None, str | None]:
+    status, body, error = _answer(get, url)
+    try:
+        return status, None if body is None else b"".join(_pieces(body)), error
+    except _BrokenBody as exc:
+        return None, None, str(exc)
+
+
 def request_urls(urls: DataFrame, get: Get = http_get, partitions: int = 8) -> DataFrame:
     """Request every row's ``url``: ``url, http_status, content, error``, one row for each.
 
@@ -113,7 +188,7 @@ def request_urls(urls: DataFrame, get: Get = http_get, partitions: int = 8) -> D
     def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for url in pdf["url"]:
-                yield pd.DataFrame([(url, *_answer(get, url))], columns=["url", "http_status", "content", "error"]).astype({"http_status": "Int32"})
+                yield pd.DataFrame([(url, *_whole_answer(get, url))], columns=["url", "http_status", "content", "error"]).astype({"http_status": "Int32"})
 
     return urls.select("url").repartition(partitions).mapInPandas(answer, "url string, http_status int, content binary, error string")
 
@@ -122,7 +197,7 @@ def download_files(files: DataFrame, folder: str, get: Get = http_get, partition
     """Download every row's ``file_url`` to ``folder/<path>`` when the result is evaluated.
 
     Returns ``path, http_status, error`` and ``records``, the records of the station file. A body
-    goes straight from the server to the folder, which all executors must reach, so it is never shuffled.
+    goes piece by piece from the server to the folder, which all executors must reach, so it is neither shuffled nor held whole.
     """
 
     def save(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -132,8 +207,12 @@ def download_files(files: DataFrame, folder: str, get: Get = http_get, partition
                 status, body, error = _answer(get, url)
                 records = None
                 if status == 200:
-                    put_file(folder, path, body)
-                    records = count_records(body)
+                    counter = RecordCounter()
+                    try:
+                        put_file(folder, path, _counted(_pieces(body), counter))
+                        records = counter.records
+                    except _BrokenBody as exc:
+                        status, error = None, str(exc)
                 rows.append((path, status, error, records))
             yield pd.DataFrame(rows, columns=["path", "http_status", "error", "records"]).astype({"http_status": "Int32", "records": "Int64"})
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -28,15 +28,16 @@ def _filesystem(folder: str):
     return fs.LocalFileSystem(), os.path.abspath(folder)
 
 
-def put_file(folder: str, name: str, data: bytes) -> str:
-    """Write ``data`` to ``folder/name`` through a temporary name, then rename it into place."""
+def put_file(folder: str, name: str, data: bytes | Iterable[bytes]) -> str:
+    """Write ``data``, whole or in pieces, to ``folder/name`` through a temporary name, then rename it into place."""
     filesystem, root = _filesystem(folder)
     path = f"{root.rstrip('/')}/{name}"
     parent = path.rsplit("/", 1)[0]
     filesystem.create_dir(parent, recursive=True)
     tmp = f"{parent}/.{path.rsplit('/', 1)[1]}.part"
     with filesystem.open_output_stream(tmp) as fh:
-        fh.write(data)
+        for piece in [data] if isinstance(data, bytes) else data:
+            fh.write(piece)
     filesystem.move(tmp, path)
     return path
 

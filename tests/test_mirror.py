@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from isobar.plans.mirror import mirror_year_files
-from isobar.sources.fetch import count_records
+from isobar.sources.fetch import RecordCounter, count_records, download_files
 
 SITE = "https://files.example.org/access"
 
@@ -78,3 +78,33 @@ def test_count_records():
     assert count_records(b"") == 0
     assert count_records(b'\r\n"STATION"\r\n"a ""q"" \n b",c\nlast') == 2
     assert count_records(b'x\n"open quote\nto the end') == 2
+
+
+def test_count_records_in_pieces():
+    text = b'"STATION","DATE"\r\n\r\n"1","x\ny"\n\nSTATION\n"STATION""S",2\n"2","""\n"""\r\nlast'
+    for size in range(1, len(text) + 1):
+        counter = RecordCounter()
+        for at in range(0, len(text), size):
+            counter.add(text[at : at + size])
+        assert counter.records == count_records(text) == 4, size
+
+
+def test_bodies_are_saved_piece_by_piece(spark, scratch):
+    def get(url: str):
+        """A made-up file whose second piece is sent only once the first is on its way to the folder."""
+
+        def body():
+            yield b'"STATION"\n"1'
+            assert os.listdir(f"{scratch}/{url}") == [".a.csv.part"]
+            yield b'"\n"2"\n'
+            if url == "cut":
+                raise ConnectionError("made-up end")
+
+        return 200, body()
+
+    files = spark.createDataFrame([("whole", "whole/a.csv"), ("cut", "cut/a.csv")], "file_url string, path string")
+    rows = {r["path"]: r[1:] for r in download_files(files, scratch, get).collect()}
+    assert rows == {"whole/a.csv": (200, None, 2), "cut/a.csv": (None, "ConnectionError: made-up end", None)}
+    with open(f"{scratch}/whole/a.csv") as file:
+        assert file.read() == '"STATION"\n"1"\n"2"\n'
+    assert not os.path.exists(f"{scratch}/cut/a.csv")
