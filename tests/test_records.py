@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from isobar.schema import LCD_COLUMNS
-from isobar.sources.records import matches_lcd_header, parse_records, read_observation_files
+from isobar.sources.records import matches_lcd_header, parse_records, read_observation_files, strip_line_end
 
 
 def _line(*cells, quote=True):
@@ -47,3 +47,9 @@ def test_line_cut_inside_a_quote(spark):
     out = {r["line_no"]: r for r in parse_records(df).collect()}
     assert (out[1]["LATITUDE"], out[1]["LONGITUDE"]) == ("", None)
     assert (out[2]["LATITUDE"], out[2]["LONGITUDE"]) == ("ab,c", None)
+
+
+def test_strip_line_end(spark):
+    lines = {"a\r": "a", "a": "a", "a\rb": "a\rb", '"x\r\ny"\r': '"x\r\ny"', "\r": "", "": ""}
+    df = spark.createDataFrame([*((x,) for x in lines), (None,)], "line string")
+    assert {r[0]: r[1] for r in df.select("line", strip_line_end(F.col("line"))).collect()} == lines | {None: None}
