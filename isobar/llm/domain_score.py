@@ -22,10 +22,11 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     target text, both models are that of ``docs`` and all differences are 0.
     """
     key = F.xxhash64("text")
-    chosen = target.filter("octet_length(text) > 0").select("text")
+    chosen = materialize(target.filter("octet_length(text) > 0").select("text"), "target-texts")
     keys = materialize(chosen.select(key.alias("key")).distinct(), "target-keys")
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text", key.alias("key")).withColumn("maybe", may_hold(key_filter(keys))("key"))
     found = rows.filter("maybe").join(keys.withColumn("held", F.lit(_BACKGROUND | _TARGET)), "key", "left").fillna(_BACKGROUND, ["held"])
+    found = materialize(found, "target-found")
     sides = rows.filter("not maybe").withColumn("held", F.lit(_BACKGROUND)).unionByName(found).withColumn("added", F.lit(_BACKGROUND))
     sides = sides.select("id", "text", "added", "held").unionByName(chosen.select(F.lit(None).cast("long").alias("id"), "text", F.lit(_TARGET).alias("added"), F.lit(0).alias("held")))
     scored = text_bits(sides.withColumn("label", F.lit("")), 2).filter("held > 0")

@@ -41,8 +41,7 @@ LOWER_DISCOUNT = 0.75
 
 _TOTAL, _ONCE, _TWICE, _MORE, _BEFORE, _TIMES = range(6)
 _PARTS = "part long, ids array<long>, labels array<int>, added array<int>, held array<int>, sizes array<int>, lengths array<int>, tokens binary"
-_COUNTS = "part long, bucket int, high array<int>, low array<int>, counts array<int>"
-"""``high`` and ``low`` are the halves of 64-bit keys, as the high ones hardly vary and so take no room."""
+_COUNTS = "part long, bucket int, keys binary, counts binary"
 
 _SPACE, _WORD, _SINGLE = range(3)
 _KIND = np.full(256, _SINGLE, np.uint8)
@@ -87,17 +86,20 @@ def _count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_units(texts: DataFrame) -> np.ndarray:
-    """Hashes of the most frequent units in the column ``text``, sorted.
+    """Hashes of the most frequent units in the column ``text``, the most frequent first.
 
     Each task proposes its most frequent ones. A unit that is left out is spelled out, so no text loses anything.
     """
     counted = texts.select("text").mapInArrow(_count_units, "unit long, n long").groupBy("unit").agg(F.sum("n").alias("n"))
     found = counted.orderBy(F.desc("n"), "unit").limit(UNITS).select("unit").toArrow()
-    return np.sort(found["unit"].to_numpy().view(np.uint64))
+    return found["unit"].to_numpy().view(np.uint64)
 
 
-def tokens(known: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of all texts end to end, and how many each text has."""
+def tokens(known: np.ndarray, data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all texts end to end, and how many each text has.
+
+    ``known`` are the sorted hashes of the units with numbers of their own. These follow ``ranks``, or else that order.
+    """
     starts, ends, first = units(data, offsets)
     hashes = Hasher(data)(starts, ends)
     at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
@@ -105,7 +107,7 @@ def tokens(known: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tuple[np
     place = np.zeros(len(starts) + 1, np.int64)
     np.cumsum(np.where(own, 1, ends - starts + 1), out=place[1:])
     out = np.full(place[-1], SPELLED, np.uint16)
-    out[place[:-1][own]] = 256 + at[own]
+    out[place[:-1][own]] = 256 + (at if ranks is None else ranks[at])[own]
     rare = np.flatnonzero(~own)
     sizes = ends[rare] - starts[rare]
     step = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -114,7 +116,9 @@ def tokens(known: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tuple[np
 
 
 def _encoder(known: np.ndarray, labels: dict[str, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Texts as numbers, many in a row."""
+    """Texts as numbers, many in a row. Frequent units have small numbers, which take less room."""
+    ranks = np.argsort(known)
+    known = known[ranks]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, held, size = TaskContext.get().partitionId() << 32, [], 0
@@ -123,11 +127,11 @@ def _encoder(known: np.ndarray, labels: dict[str, int]) -> Callable[[Iterator[pa
             ids, *columns = zip(*held)
             arrays = [pa.concat_arrays(ids), *(pa.array(np.concatenate(c).astype(np.int32)) for c in columns[:-1])]
             lists = [pa.ListArray.from_arrays(pa.array([0, len(a)], pa.int32()), a) for a in arrays]
-            return pa.record_batch([pa.array([part]), *lists, pa.array([np.concatenate(columns[-1]).tobytes()])], names=["part", "ids", "labels", "added", "held", "sizes", "lengths", "tokens"])
+            return pa.record_batch([pa.array([part]), *lists, pa.array([_packed(np.concatenate(columns[-1]).view(np.uint8))], pa.binary())], names=["part", "ids", "labels", "added", "held", "sizes", "lengths", "tokens"])
 
         for batch in slices(batches, "text", 1 << 19):
             data, offsets = text_bytes(batch["text"])
-            found, lengths = tokens(known, data, offsets)
+            found, lengths = tokens(known, data, offsets, ranks)
             of = np.array([labels[x] for x in batch["label"].to_pylist()])
             held.append((batch["id"], of, batch["added"].to_numpy(), batch["held"].to_numpy(), np.diff(offsets), lengths, found))
             size += len(found)
@@ -140,12 +144,25 @@ def _encoder(known: np.ndarray, labels: dict[str, int]) -> Callable[[Iterator[pa
     return encode
 
 
-def _halves(keys: np.ndarray) -> list[pa.Array]:
-    return [pa.array((keys >> 32).astype(np.int32)), pa.array(keys.astype(np.uint32).view(np.int32))]
+def _packed(values: np.ndarray) -> bytes:
+    """Integers by their first bytes, then their second ones and so on, as the upper bytes of small numbers take no room then."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    return len(values).to_bytes(4, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, dtype: type) -> np.ndarray:
+    n, width = int.from_bytes(data[:4], "little"), np.dtype(dtype).itemsize
+    planes = np.frombuffer(pa.decompress(data[4:], decompressed_size=n * width, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, n).T).view(dtype).ravel()
+
 
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Keys in order, by the steps between them."""
+    return _packed(np.diff(keys, prepend=0))
 
-def _whole(high: np.ndarray, low: np.ndarray) -> np.ndarray:
-    return high.astype(np.int64) << 32 | low.view(np.uint32)
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.int64))
 
 
 class _Part:
@@ -153,7 +170,7 @@ class _Part:
 
     def __init__(self, row: dict[str, pa.Array], buckets: int):
         self.labels, self.adds, self.held, lengths = (row[c].values.to_numpy() for c in ("labels", "added", "held", "lengths"))
-        found = np.frombuffer(row["tokens"].as_py(), np.uint16).astype(np.int64)
+        found = _unpacked(row["tokens"].as_py(), np.uint8).view(np.uint16).astype(np.int64)
         before = np.full(len(found), START, np.int64)
         before[1:] = found[:-1]
         before[(np.cumsum(lengths) - lengths)[lengths > 0]] = START
@@ -177,11 +194,12 @@ def _lister(models: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], I
             for k in range(len(batch)):
                 part = _Part({c: batch[c][k] for c in batch.schema.names}, buckets)
                 counts = np.stack([part.added(m) for m in range(models)], 1)[part.order].astype(np.int32)
+                keys = part.keys[part.order]
                 used, starts = np.unique(part.bucket[part.order], return_index=True)
-                ends = np.append(starts, len(part.keys)).astype(np.int32)
-                lists = [pa.ListArray.from_arrays(ends * n, x) for n, x in (*((1, x) for x in _halves(part.keys[part.order])), (models, pa.array(counts.ravel())))]
-                yield pa.record_batch([pa.repeat(batch["part"][k], len(used)), pa.array(used.astype(np.int32)), *lists], names=["part", "bucket", "high", "low", "counts"])
-                del part, counts, lists
+                runs = [slice(*x) for x in zip(starts, [*starts[1:], len(keys)])]
+                packed = [[_packed_keys(keys[x]) for x in runs], [_packed(counts[x].ravel()) for x in runs]]
+                yield pa.record_batch([pa.repeat(batch["part"][k], len(used)), pa.array(used.astype(np.int32)), *(pa.array(x, pa.binary()) for x in packed)], names=["part", "bucket", "keys", "counts"])
+                del part, counts, keys, packed
             del batch
             pa.default_memory_pool().release_unused()
 
@@ -197,9 +215,10 @@ def _adder(models: int) -> Callable[[pa.Table], pa.Table]:
 
     def add(rows: pa.Table) -> pa.Table:
         pa.default_memory_pool().release_unused()
-        high, low = (rows[c].combine_chunks() for c in ("high", "low"))
-        found, at = np.unique(_whole(high.flatten().to_numpy(), low.flatten().to_numpy()), return_inverse=True)
-        counts = rows["counts"].combine_chunks().flatten().to_numpy().reshape(-1, models)
+        keys = [_unpacked_keys(x.as_py()) for x in rows["keys"]]
+        ends = np.cumsum([len(x) for x in keys])
+        found, at = np.unique(np.concatenate(keys), return_inverse=True)
+        counts = np.concatenate([_unpacked(x.as_py(), np.int32) for x in rows["counts"]]).reshape(-1, models)
         totals = np.stack([np.bincount(at, counts[:, m], len(found)) for m in range(models)], 1).astype(np.int32)
         codes, figures = [], []
         for m in range(models):
@@ -213,22 +232,31 @@ def _adder(models: int) -> Callable[[pa.Table], pa.Table]:
                 of, place = np.unique(of, return_inverse=True)
                 codes.append(_code(m, figure, of))
                 figures.append(np.bincount(place, weights, len(of)).astype(np.int32))
-        sizes = np.append(0, np.cumsum(pa.compute.list_value_length(high).to_numpy())).astype(np.int32)
-        answers = pa.ListArray.from_arrays(sizes * models, pa.array(totals[at].ravel()))
+        answers = [_packed(totals[x].ravel()) for x in np.split(at, ends[:-1])]
         codes, figures = np.concatenate(codes), np.concatenate(figures)
-        ends = pa.array([0, len(codes)], pa.int32())
-        n = len(rows)
-        bucket = rows["bucket"].combine_chunks()
+        order = np.argsort(codes)
         return pa.table({
             "part": pa.concat_arrays([rows["part"].combine_chunks(), pa.nulls(1, pa.int64())]),
-            "bucket": pa.concat_arrays([bucket, bucket[:1]]),
-            **{c: pa.concat_arrays([pa.nulls(n, pa.list_(pa.int32())), pa.ListArray.from_arrays(ends, x)]) for c, x in zip(("high", "low"), _halves(codes))},
-            "counts": pa.concat_arrays([answers, pa.ListArray.from_arrays(ends, pa.array(figures))]),
+            "bucket": pa.repeat(rows["bucket"][0], len(rows) + 1),
+            "keys": pa.array([None] * len(rows) + [_packed_keys(codes[order])], pa.binary()),
+            "counts": pa.array([*answers, _packed(figures[order])], pa.binary()),
         })
 
     return add
 
 
+def _add_figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The figures for single units from many buckets, added up."""
+    codes, figures = np.empty(0, np.int64), np.empty(0, np.int64)
+    for batch in batches:
+        for keys, counts in zip(batch["keys"], batch["counts"]):
+            more = _unpacked_keys(keys.as_py()), _unpacked(counts.as_py(), np.int32)
+            codes, at = np.unique(np.concatenate([codes, more[0]]), return_inverse=True)
+            figures = np.bincount(at, np.concatenate([figures, more[1]]), len(codes)).astype(np.int64)
+    for at in range(0, len(codes), 100_000):
+        yield pa.record_batch([codes[at : at + 100_000], figures[at : at + 100_000]], names=["code", "n"])
+
+
 class _Figures:
     """Of one model: what is known of each label and of each unit that it has seen under a label."""
 
@@ -246,18 +274,22 @@ class _Figures:
         self.discounts = np.concatenate([np.zeros((labels, 1)), less], 1)
 
         used = np.unique(np.concatenate([of(_TOTAL)[0], of(_BEFORE)[0]]))
-        self.place = np.zeros(labels << 16, np.int32)
-        self.place[used] = np.arange(1, len(used) + 1)
+        self.used = np.append(-1, used)
         self.total, self.left, self.before = np.zeros((3, len(used) + 1))
         at, n = of(_TOTAL)
-        self.total[self.place[at]] = n
+        self.total[self.place(at)] = n
         for k in range(3):
             at, n = of(_ONCE + k)
-            self.left[self.place[at]] += n * self.discounts[at >> 16, k + 1]
+            self.left[self.place(at)] += n * self.discounts[at >> 16, k + 1]
         at, n = of(_BEFORE)
-        self.before[self.place[at]] = n
+        self.before[self.place(at)] = n
         self.bigrams, self.units = np.bincount(at >> 16, n, labels), np.bincount(at >> 16, minlength=labels)
 
+    def place(self, units: np.ndarray) -> np.ndarray:
+        """Where the figures of ``units`` are; 0 for those never seen."""
+        at = np.minimum(np.searchsorted(self.used, units), len(self.used) - 1)
+        return np.where(self.used[at] == units, at, 0)
+
     def bits(self, part: _Part, totals: np.ndarray, model: int) -> np.ndarray:
         """Bits that each text needs, given the ``totals`` of the part's bigrams."""
         out, ends = np.zeros(len(part.labels)), np.searchsorted(part.text, np.arange(1, len(part.labels) + 1))
@@ -280,13 +312,13 @@ class _Figures:
         start[1:] = np.diff(entries >> 16) != 0
         run = np.cumsum(start) - 1
         less = self.discounts[label, np.minimum(rest, 3)]
-        at = self.place[label << 16 | entries >> 16 & 0xFFFF]
+        at = self.place((label << 16 | entries >> 16 & 0xFFFF)[start])[run]
         total = self.total[at] - np.bincount(run, own)[run]
         left = self.left[at] - np.bincount(run, self.discounts[label, np.minimum(counts, 3)] - less)[run]
 
         gone = (counts > 0) & (rest == 0)
         units, which = np.unique(text << 16 | entries & 0xFFFF, return_inverse=True)
-        at = self.place[label << 16 | entries & 0xFFFF]
+        at = self.place(labels[units >> 16].astype(np.int64) << 16 | units & 0xFFFF)[which]
         before = self.before[at] - np.bincount(which, gone)[which]
         lost = np.zeros(len(units), bool)
         lost[which] = (self.before[at] > 0) & (before == 0)
@@ -305,7 +337,7 @@ def _scorer(models: list[_Figures], names: list[str], buckets: int) -> Callable[
         part = _Part(row, buckets)
         totals = np.empty((len(part.keys), len(models)), np.int64)
         if len(totals):
-            totals[part.order] = answers.sort_by("bucket")["counts"].combine_chunks().flatten().to_numpy().reshape(-1, len(models))
+            totals[part.order] = np.concatenate([_unpacked(x.as_py(), np.int32) for x in answers.sort_by("bucket")["counts"]]).reshape(-1, len(models))
         bits = np.stack([m.bits(part, totals[:, k], k) for k, m in enumerate(models)], 1)
         ends = pa.array(np.arange(len(bits) + 1, dtype=np.int32) * len(models))
         return pa.table({
@@ -339,12 +371,12 @@ def text_bits(texts: DataFrame, models: int = 1) -> DataFrame:
     names = sorted(r[0] for r in texts.select("label").distinct().collect())
     encoded = texts.mapInArrow(_encoder(frequent_units(texts), {x: k for k, x in enumerate(names)}), _PARTS)
     parts = _dealt_by_part(encoded)
-    buckets = 1 + (parts.agg(F.sum(F.octet_length("tokens"))).first()[0] or 0) // (2 * BUCKET_TOKENS)
+    buckets = 1 + (parts.select(F.explode("lengths").alias("n")).agg(F.sum("n")).first()[0] or 0) // BUCKET_TOKENS
     listed = parts.mapInArrow(_lister(models, buckets), _COUNTS).repartition(buckets, "bucket")
     counted = materialize(listed.groupBy("bucket").applyInArrow(_adder(models), _COUNTS), "word-counts")
-    single = counted.filter("part is null").select(F.explode(F.arrays_zip("high", "low", "counts")).alias("x"))
-    single = single.groupBy("x.high", "x.low").agg(F.sum("x.counts").alias("n")).toArrow()
-    codes, values = _whole(single["high"].to_numpy(), single["low"].to_numpy()), single["n"].to_numpy()
+    single = counted.filter("part is null").select("keys", "counts").mapInArrow(_add_figures, "code long, n long")
+    single = single.groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+    codes, values = single["code"].to_numpy(), single["n"].to_numpy()
     figures = [_Figures(codes, values, m, len(names)) for m in range(models)]
     answers = counted.filter("part is not null").select("part", "bucket", "counts")
     schema = "id long, label string, held int, n_bytes long, n_tokens long, bits array<double>"
