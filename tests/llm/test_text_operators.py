@@ -127,6 +127,25 @@ def test_copies_do_not_move_quality_bands(spark):
     assert sum(r.kept for r in once.values() if r.doc_id < 40) >= 38 and once[40].kept and once[41].kept
 
 
+def test_quality_depends_on_the_order_of_words(spark):
+    """Invented sentences, and the same ones with their words in random order. All words begin and end alike, so letters don't tell."""
+    rng = random.Random(5)
+    known = ["xx" + "".join(rng.choices("abcdefgh", k=5)) + "xx" for _ in range(300)]
+    texts = []
+    for _ in range(100):
+        at, words = rng.randrange(300), []
+        for _ in range(150):
+            words.append(known[at])
+            at = (at + rng.randint(1, 3)) % 300
+        texts.append(words)
+    rows = [(k, " ".join(rng.sample(t, len(t)) if k >= 95 else t), "en" if k % 9 else None) for k, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = quality.judge_documents(table).collect()
+    kept = {r.doc_id for r in judged if r.kept}
+    assert len(judged) == 100 and not any(r.base_failed for r in judged)
+    assert len(kept) >= 85 and max(kept) < 95
+
+
 def test_languages_of_odd_tags(spark):
     """One language dominates; the others have regional tags, or none that names a language."""
     rng = random.Random(9)
