@@ -144,6 +144,7 @@ def test_quality_depends_on_the_order_of_words(spark):
     kept = {r.doc_id for r in judged if r.kept}
     assert len(judged) == 100 and not any(r.base_failed for r in judged)
     assert len(kept) >= 85 and max(kept) < 95
+    assert {r.doc_id for r in quality.keep_good(table).collect()} == kept
 
 
 def test_languages_of_odd_tags(spark):
